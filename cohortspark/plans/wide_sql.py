@@ -163,3 +163,16 @@ SELECT h.horizon, 'patient' AS label_join,
 UNION ALL
 SELECT h.horizon, 'episode', (SELECT count(*) FROM snap_episode s WHERE s.horizon = h.horizon)
 FROM horizons h"""
+
+# Study input sizes: snapshot rows with every study column present (only
+# Age can be null among them), split by the exact-size rules.
+HOLDOUT_SPLIT_SQL = SNAPSHOT_CTES + """,
+n AS (SELECT horizon, count(*) AS n FROM snap_episode WHERE Age IS NOT NULL GROUP BY horizon)
+SELECT horizon, 'validation' AS part, CAST(floor(n / 10) AS BIGINT) AS rows FROM n
+UNION ALL SELECT horizon, 'rest', n - CAST(floor(n / 10) AS BIGINT) FROM n"""
+
+TRAIN_TEST_SPLIT_SQL = SNAPSHOT_CTES + """,
+n AS (SELECT horizon, count(*) AS n FROM snap_episode WHERE Age IS NOT NULL AND horizon <= 7
+      GROUP BY horizon)
+SELECT horizon, 'test' AS part, CAST(ceil(n / 5) AS BIGINT) AS rows FROM n
+UNION ALL SELECT horizon, 'train', n - CAST(ceil(n / 5) AS BIGINT) FROM n"""
