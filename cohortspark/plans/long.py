@@ -145,21 +145,28 @@ def episode_dimensions(deliveries: DataFrame, firsts: DataFrame, demographics: D
              .join(demographics, "patient_id", "left"))
 
 
-def build_long(raw: DataFrame, value_sets: DataFrame, demo: DataFrame, deliveries: DataFrame,
-               race_xwalk: DataFrame, ethnicity_xwalk: DataFrame) -> DataFrame:
-    """The long table: one row per mapped code occurrence of delivered,
-    non-abortive episodes, with history, demographics and delivery."""
-    mapped = map_codes(tokenize_extract(raw), clean_concepts(value_sets))
+def build_long_from_mapped(mapped: DataFrame, deliveries: DataFrame,
+                           demographics: DataFrame) -> DataFrame:
+    """The long table from mapped code rows, parsed deliveries and resolved
+    demographics (history and exclusions are derived from ``mapped``)."""
     flags = episode_flags(mapped)
     firsts = flags.groupBy("patient_id").agg(
         F.min(F.when(F.col("has_depression"), F.col("episode_id"))).alias("FirstDepressionInd"),
         F.min(F.when(F.col("has_abortive"), F.col("episode_id"))).alias("FirstAbortedInd"))
     abortive = flags.where(F.col("has_abortive") & F.col("episode_id").isNotNull()).select(*K)
-    dims = episode_dimensions(parse_deliveries(deliveries), firsts,
-                              resolve_demographics(demo, race_xwalk, ethnicity_xwalk), abortive)
+    dims = episode_dimensions(deliveries, firsts, demographics, abortive)
     return mapped.join(dims, K, "inner").select(*LONG_COLUMNS)
 
 
+def build_long(raw: DataFrame, value_sets: DataFrame, demo: DataFrame, deliveries: DataFrame,
+               race_xwalk: DataFrame, ethnicity_xwalk: DataFrame) -> DataFrame:
+    """The long table: one row per mapped code occurrence of delivered,
+    non-abortive episodes, with history, demographics and delivery."""
+    mapped = map_codes(tokenize_extract(raw), clean_concepts(value_sets))
+    return build_long_from_mapped(mapped, parse_deliveries(deliveries),
+                                  resolve_demographics(demo, race_xwalk, ethnicity_xwalk))
+
+
 # ---------------------------------------------------------------- inputs
 
 class Inputs:
