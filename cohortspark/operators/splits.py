@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .joins import small_side
 
-BUCKETS = 1024
+BUCKETS = 1024  # a power of two
 
 
 def draw_key(seed: int, salt, row_id) -> Column:
@@ -31,7 +31,10 @@ def rank_within(df: DataFrame, group, key: Column, tie=None, buckets: int = BUCK
     (the group's row count)."""
     group = list(group)
     tie = list(tie or [])
-    k = df.withColumn("_key", key).withColumn("_bucket", F.pmod(F.col("_key"), F.lit(buckets)))
+    # Buckets are ranges of the key (its top bits), so ordering by bucket
+    # then key is ordering by key, whatever the number of buckets.
+    bits = max(0, int(buckets).bit_length() - 1)
+    k = df.withColumn("_key", key).withColumn("_bucket", F.shiftright(F.col("_key"), 63 - bits))
     counts = k.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
