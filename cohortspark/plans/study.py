@@ -276,6 +276,14 @@ def screening_ablation_coefficients(spark: SparkSession, base: str) -> DataFrame
     return coefficient_rows(study_for(spark, base, ablation=True))
 
 
+def screening_ablation_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out percent correct of the ablation's trial-1 model (lambda_1se)."""
+    fit = study_for(spark, base, ablation=True)
+    val = fit.scored(fit.rows.where(F.col("part") == "validation"), trial=1)
+    return val.agg((F.avg((F.col("predicted_boolean") == F.col("y")).cast("double")) * 100)
+                   .alias("validation_set_accuracy"))
+
+
 def write_study(spark: SparkSession, base: str, out: str) -> dict:
     """Writes every output of the study, replacing earlier ones."""
     import os
