@@ -36,7 +36,7 @@ def horizon_features(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFra
     """Per (horizon, episode) present at that horizon: folded prenatal counts,
     ``PostnatalSleep`` (null before horizon 4) and the patient's first-event
     episodes."""
-    windows = code_windows(rename_concepts(long))
+    windows = code_windows(rename_concepts(long), with_attributes=True)
     last = max(spec.horizons)
     start = F.least(F.col("pre_min"), F.col("post_min"))
     exploded = (windows.where(start.isNotNull() & (start <= last))

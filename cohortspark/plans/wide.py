@@ -79,27 +79,50 @@ def fold(counts: dict, spec: StudySpec = DEFAULT_SPEC) -> list:
     return cols
 
 
-def code_windows(long: DataFrame) -> DataFrame:
+def _first_row_struct() -> Column:
+    key = _first_row_key()
+    return F.struct(key.getField("r").alias("r"), key.getField("t").alias("t"), "race",
+                    "marital_status", "hisp_latino_p", "PHQ", "EPDS")
+
+
+def code_windows(long: DataFrame, with_attributes: bool = False) -> DataFrame:
     """One row per (episode, concept, code): first prenatal and first
-    postnatal period (0..3 and 4..), and the patient's first events."""
+    postnatal period (0..3 and 4..), and the patient's first events.  With
+    ``with_attributes`` it also carries what the episode attributes need
+    (the smallest first-row struct, minimum age and null-age count), all of
+    which combine again per episode."""
     t = F.col("Trimester")
+    extra = [F.min(_first_row_struct()).alias("first"), F.min("Age").alias("age_min"),
+             F.count_if(F.col("Age").isNull()).alias("age_nulls")] if with_attributes else []
     return long.groupBy(*K, "vsacname", "code").agg(
         F.min(F.when(prenatal(t), t)).alias("pre_min"),
         F.min(F.when(postnatal(t), t)).alias("post_min"),
         F.min("FirstDepressionInd").alias("FirstDepressionInd"),
-        F.min("FirstAbortedInd").alias("FirstAbortedInd"))
+        F.min("FirstAbortedInd").alias("FirstAbortedInd"), *extra)
 
 
 def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def episode_counts(windows: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+def episode_counts(windows: DataFrame, spec: StudySpec = DEFAULT_SPEC,
+                   with_attributes: bool = False) -> DataFrame:
     """Per episode: distinct prenatal codes per vocabulary concept (zeros
     included), distinct postnatal Depression and Sleep codes, and whether the
-    episode has any prenatal / postnatal row at all."""
+    episode has any prenatal / postnatal row at all (plus the attributes when
+    the windows carry them)."""
     pre, post, c = F.col("pre_min").isNotNull(), F.col("post_min").isNotNull(), F.col("vsacname")
-    return windows.groupBy(*K).agg(
+    extra = []
+    if with_attributes:
+        first = F.min("first")
+        extra = [F.when(F.sum("age_nulls") == 0, F.min("age_min")).alias("Age"),
+                 first.getField("race").alias("race"),
+                 first.getField("marital_status").alias("marital_status"),
+                 first.getField("hisp_latino_p").alias("hisp_latino_p"),
+                 first.getField("PHQ").alias("PHQ"), first.getField("EPDS").alias("EPDS"),
+                 F.min("FirstDepressionInd").alias("FirstDepressionInd"),
+                 F.min("FirstAbortedInd").alias("FirstAbortedInd")]
+    return windows.groupBy(*K).agg(*extra,
         F.bool_or(pre).alias("has_prenatal"), F.bool_or(post).alias("has_postnatal"),
         *[_count_if(pre & (c == v)).alias(f"n::{v}") for v in spec.vocabulary],
         _count_if(post & (c == DEPRESSION_CONCEPT)).alias("depression_codes"),
@@ -113,10 +136,11 @@ def build_wide(long: DataFrame, spec: StudySpec = DEFAULT_SPEC,
     ``Depression`` (postnatal depression codes + PHQ_Dep + EPDS_Dep),
     ``PostnatalSleep``, history flags and ``NonMinority``."""
     long = rename_concepts(long)
-    counts = episode_counts(code_windows(long), spec) \
-        .where(F.col("has_prenatal") & F.col("has_postnatal"))
-    attrs = attributes(long, spec)
-    joined = attrs.join(counts, K, "inner")
+    joined = episode_counts(code_windows(long, with_attributes=True), spec,
+                            with_attributes=True) \
+        .where(F.col("has_prenatal") & F.col("has_postnatal")) \
+        .withColumn("PHQ_Dep", F.coalesce(F.col("PHQ") >= spec.phq_cutoff, F.lit(False))) \
+        .withColumn("EPDS_Dep", F.coalesce(F.col("EPDS") >= spec.epds_cutoff, F.lit(False)))
     n = {v: F.col(f"`n::{v}`") for v in spec.vocabulary}
     outcome = (F.col("depression_codes") + F.col("PHQ_Dep").cast("long")
                + F.col("EPDS_Dep").cast("long"))
