@@ -55,10 +55,13 @@ def max_of_list(packed, sep: str = LIST_SEPARATOR) -> Column:
 
     A token that is not a number makes the result null, as does a null list.
     """
-    tokens = F.split(_col(packed), re.escape(sep), -1)
-    values = F.transform(tokens, lambda t: t.try_cast("double"))
-    return F.when(~F.exists(values, lambda v: v.isNull()),
-                  F.array_max(values).try_cast("int"))
+    # Element-wise try_cast and sort_array keep the expression inside
+    # whole-stage codegen (lambda functions are interpreted row by row).
+    # Ascending order puts nulls (non-numbers) first and the largest last.
+    values = F.split(_col(packed), re.escape(sep), -1).try_cast("array<double>")
+    ordered = F.sort_array(values)
+    return F.when(F.element_at(ordered, 1).isNotNull(),
+                  F.element_at(ordered, -1).try_cast("int"))
 
 
 def system_rank(system) -> Column:

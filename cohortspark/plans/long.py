@@ -149,7 +149,12 @@ def build_long_from_mapped(mapped: DataFrame, deliveries: DataFrame,
                            demographics: DataFrame) -> DataFrame:
     """The long table from mapped code rows, parsed deliveries and resolved
     demographics (history and exclusions are derived from ``mapped``)."""
-    flags = episode_flags(mapped)
+    # Only rows of the history concepts can set a flag, and patients without
+    # such rows get null history from the left join either way, so the
+    # history pass shuffles those rows alone, not every mapped code.
+    history_rows = mapped.where(
+        F.col("vsacname").isin(*DEPRESSION_HISTORY_CONCEPTS, ABORTIVE_CONCEPT))
+    flags = episode_flags(history_rows)
     firsts = flags.groupBy("patient_id").agg(
         F.min(F.when(F.col("has_depression"), F.col("episode_id"))).alias("FirstDepressionInd"),
         F.min(F.when(F.col("has_abortive"), F.col("episode_id"))).alias("FirstAbortedInd"))
