@@ -104,9 +104,12 @@ def fit_study(snapshots: DataFrame, spec: StudySpec = DEFAULT_SPEC, drop=None, h
     drop = spec.lasso_dropped if drop is None else drop
     trials = spec.trials if trials is None else trials
     rows, names = study_rows(snapshots, drop, horizons)
+    # Each exact split reads its input twice (bucket counts, then rows), so
+    # the study rows and each split are checkpointed before the next split.
+    rows = rows.checkpoint(eager=True)
     rows = mark_holdout(rows, spec.seed, spec.holdout_fraction).checkpoint(eager=True)
     split = mark_trials(rows.where(F.col("part") == "rest").drop("part"), spec.seed, trials,
-                        spec.train_fraction)
+                        spec.train_fraction).checkpoint(eager=True)
     train = balanced_folds(split.where(F.col("part") == "train"), ["horizon", "trial"], IDS,
                            spec.seed, F.concat(F.lit("fold"), F.col("trial").cast("string")),
                            spec.cv_folds)
@@ -116,7 +119,7 @@ def fit_study(snapshots: DataFrame, spec: StudySpec = DEFAULT_SPEC, drop=None, h
     cells = sorted(r.g for r in solver_rows.select("g").distinct().collect())
     fits = cv_lasso(prepared, cells, len(names), folds=spec.cv_folds,
                     path_length=spec.path_length)
-    return StudyFit(rows, split.checkpoint(eager=True), names, fits, snapshots.sparkSession)
+    return StudyFit(rows, split, names, fits, snapshots.sparkSession)
 
 
 _CACHE: dict = {}
@@ -155,7 +158,8 @@ def assessments(scored: DataFrame, by) -> DataFrame:
 def holdout_split(spark: SparkSession, base: str) -> DataFrame:
     """Rows per horizon in the validation part and the rest."""
     rows, _ = study_rows(build_snapshots(Inputs(spark, base).long()), DEFAULT_SPEC.lasso_dropped)
-    marked = mark_holdout(rows, DEFAULT_SPEC.seed, DEFAULT_SPEC.holdout_fraction)
+    marked = mark_holdout(rows.checkpoint(eager=True), DEFAULT_SPEC.seed,
+                          DEFAULT_SPEC.holdout_fraction)
     return (marked.groupBy(F.col("horizon").cast("int").alias("horizon"), "part")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -164,8 +168,8 @@ def stratified_splits(spark: SparkSession, base: str) -> DataFrame:
     """Rows per horizon, trial, label and part of the ten stratified splits."""
     spec = DEFAULT_SPEC
     rows, _ = study_rows(build_snapshots(Inputs(spark, base).long()), spec.lasso_dropped)
-    rest = mark_holdout(rows, spec.seed, spec.holdout_fraction).where(F.col("part") == "rest") \
-        .drop("part")
+    rest = mark_holdout(rows.checkpoint(eager=True), spec.seed, spec.holdout_fraction) \
+        .checkpoint(eager=True).where(F.col("part") == "rest").drop("part")
     split = mark_trials(rest, spec.seed, spec.trials, spec.train_fraction)
     return (split.groupBy(F.col("horizon").cast("int").alias("horizon"),
                           F.col("trial").cast("int").alias("trial"),
@@ -179,7 +183,7 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     spec = DEFAULT_SPEC
     drop = tuple(c for c in spec.lasso_dropped if c != "NonMinority")
     rows, _ = study_rows(build_snapshots(Inputs(spark, base).long()), drop, range(8))
-    split = exact_split(rows, ["horizon"], IDS, spec.seed, F.lit("tts"), 0.2, "ceil", "test",
+    split = exact_split(rows.checkpoint(eager=True), ["horizon"], IDS, spec.seed, F.lit("tts"), 0.2, "ceil", "test",
                         "train")
     return (split.groupBy(F.col("horizon").cast("int").alias("horizon"), "part")
             .agg(F.count(F.lit(1)).alias("rows")))
