@@ -262,14 +262,53 @@ def long_table(spark: SparkSession, base: str) -> DataFrame:
 
 def cohort_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows, patients and episodes after explode, concept join, exclusion and
-    delivery join, exposing silent row loss and multiplication."""
+    delivery join, exposing silent row loss and multiplication.
+
+    One pass instead of four pipelines: every token is looked up in a
+    per-code table (how many concepts list it, whether one is the abortive
+    concept) and reduced to one row per episode with its token and mapped
+    row counts.  Each stage's rows are then sums over episodes, with the
+    delivery and demographic row multiplicities joined per episode, so only
+    per-episode partial aggregates are shuffled."""
     inp = Inputs(spark, base)
-    tokens = tokenize_extract(inp.extract)
-    mapped = inp.mapped()
-    return (cohort_counts(tokens, "explode")
-            .unionByName(cohort_counts(mapped, "concept_join"))
-            .unionByName(cohort_counts(non_abortive_rows(spark, base), "exclusion"))
-            .unionByName(cohort_counts(inp.long(), "delivery_join")))
+    tokens = tokenize_extract(inp.extract).select(*K, "codesystem", "code")
+    per_code = (clean_concepts(inp("value_sets"))
+                .where(F.col("code").isNotNull() & F.col("codesystem").isNotNull())
+                .groupBy("codesystem", "code")
+                .agg(F.count(F.lit(1)).alias("m"),
+                     F.bool_or(F.col("vsacname") == ABORTIVE_CONCEPT).alias("a")))
+    episodes = (tokens.join(small_side(per_code), ["codesystem", "code"], "left")
+                .groupBy(*K)
+                .agg(F.count(F.lit(1)).alias("tokens"),
+                     F.coalesce(F.sum("m"), F.lit(0)).alias("mapped"),
+                     F.coalesce(F.bool_or("a"), F.lit(False)).alias("abortive")))
+    keyed = F.col("patient_id").isNotNull() & F.col("episode_id").isNotNull()
+    delivery_rows = (parse_deliveries(inp("deliveries")).where(keyed)
+                     .groupBy(*K).agg(F.count(F.lit(1)).alias("dn")))
+    demographic_rows = (inp.demographics_resolved().groupBy("patient_id")
+                        .agg(F.count(F.lit(1)).alias("pn")))
+    # Both lookups have one row per key, so the left joins keep one row per
+    # episode; all four stages come out of one aggregate over that table.
+    per_episode = (episodes.join(delivery_rows, K, "left")
+                   .join(demographic_rows, "patient_id", "left"))
+    mapped = F.col("mapped") > 0
+    kept = mapped & ~(F.col("abortive") & keyed)
+    delivered = kept & F.col("dn").isNotNull()
+    stages = [("explode", F.lit(True), F.col("tokens")),
+              ("concept_join", mapped, F.col("mapped")),
+              ("exclusion", kept, F.col("mapped")),
+              ("delivery_join", delivered,
+               F.col("mapped") * F.col("dn") * F.coalesce(F.col("pn"), F.lit(1)))]
+    aggs = []
+    for i, (_, member, rows) in enumerate(stages):
+        aggs += [F.coalesce(F.sum(F.when(member, rows)), F.lit(0)).cast("long").alias(f"r{i}"),
+                 F.count_distinct(F.when(member, F.col("patient_id"))).alias(f"p{i}"),
+                 F.count_if(member & keyed).cast("long").alias(f"e{i}")]
+    totals = per_episode.agg(*aggs)
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(f"r{i}").alias("rows"),
+                 F.col(f"p{i}").alias("patients"), F.col(f"e{i}").alias("episodes"))
+        for i, (name, _, _) in enumerate(stages)])))
 
 
 def score_coverage(spark: SparkSession, base: str) -> DataFrame:
