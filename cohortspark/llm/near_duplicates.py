@@ -7,10 +7,10 @@ hash copies that of a filled bin, chosen by a random order of its own
 (Shrivastava, "Optimal densification for fast and accurate minwise hashing",
 2017).  Documents that agree in all bins of a band share a bucket.
 
-Copies (equal shingle sets) are first folded into one representative.  In
-each bucket every member is compared with one hub only, the member that
-shares most buckets with others, so a group of n near copies costs about n
-comparisons.  What a star can miss is then found exactly: members of a bucket
+Copies (equal shingle sets) are first folded into one representative.  Each
+bucket has one hub, the member that shares most buckets with others, and a
+document is compared with the few hubs it shares most buckets with, so a group
+of n near copies costs a few times n comparisons.  What a star can miss is then found exactly: members of a bucket
 that still belong to different groups are compared with each other.  Every
 link is confirmed on the full shingle sets.
 
@@ -33,6 +33,10 @@ from cohortspark.llm.text import SPACED, chunks, mixed, shingles, split_words
 
 BANDS, ROWS = 48, 7
 BINS = BANDS * ROWS
+# Hubs that a document is compared with at first.
+HUBS = 4
+# Ids that are sent to all machines; texts are shuffled to more.
+BROADCAST_IDS = 4_000_000
 
 
 @cache
@@ -107,7 +111,9 @@ def _sets(batches, words: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         partial(_sets, words=words), "doc_id long, shingles array<long>"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a")
@@ -167,9 +173,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = stored(members.join(shared, "bucket"), "buckets")
     members = members.join(members.groupBy("doc_id").agg(F.sum("size").alias("weight")), "doc_id")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
-    stars = stored(members.join(hubs, "bucket").where("doc_id != hub.doc_id")
-                   .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-                   .distinct(), "candidates")
+    near = (members.join(hubs, "bucket").where("doc_id != hub.doc_id")
+            .groupBy("doc_id", F.col("hub.doc_id").alias("hub")).agg(F.count("*").alias("n"))
+            .groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "hub")), asc=False), 1, HUBS).alias("hubs")))
+    stars = stored(near.select("doc_id", F.explode("hubs.hub").alias("hub"))
+                   .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "candidates")
     links = _confirmed(stars, texts, words, percent)
 
     groups = components(links)
