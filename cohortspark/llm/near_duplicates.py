@@ -10,9 +10,10 @@ hash copies that of a filled bin, chosen by a random order of its own
 Copies (equal shingle sets) are first folded into one representative.  Each
 bucket has one hub, the member that shares most buckets with others, and a
 document is compared with the few hubs it shares most buckets with, so a group
-of n near copies costs a few times n comparisons.  What a star can miss is then found exactly: members of a bucket
-that still belong to different groups are compared with each other.  Every
-link is confirmed on the full shingle sets.
+of n near copies costs a few times n comparisons.  What a star can miss is then found exactly: documents of buckets
+that still hold several groups are joined on their rarest shingles, since sets
+similar enough must share one of these.  Every link is confirmed on the full
+shingle sets.
 
 With 48 bands of 7 bins, a pair of similarity 0.8 shares no bucket with a
 chance of 1 in 80,000.
@@ -109,13 +110,17 @@ def _sets(batches, words: int):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(rows)], names=["doc_id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+def _full_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the documents ``ids``."""
+    ids = stored(ids.distinct(), "candidate-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(
         partial(_sets, words=words), "doc_id long, shingles array<long>"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set")), "b"))
     shared = F.size(F.array_intersect("left_set", "right_set"))
@@ -123,6 +128,37 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return stored(both.where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
+def _split_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows (key, doc_id, component, ...) whose key joins several
+    components, with the largest component id as ``top``."""
+    split = rows.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("top")).where("least != top")
+    return rows.join(split.select(key, "top"), key)
+
+
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents (doc_id, component, shingles) of different components
+    that may be similar enough.
+
+    With each set ordered by how many of the documents hold a shingle, two
+    similar sets share one of the first few: else too much would differ.  From
+    the first that they share, either must still have as many shingles that
+    others hold too (``after``) as the two must have in common.
+    """
+    size = F.size("shingles")
+    rows = sets.select("doc_id", "component", size.alias("size"), F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (rows.join(held, "shingle").groupBy("doc_id", "component", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")))
+    # Shingles of one document alone come first and match nothing.
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("common"))
+    keys = ranked.where(first > 0).select("doc_id", "component", "size", F.size("common").alias("n"), F.posexplode(F.slice("common", 1, first.cast("int"))).alias("place", "s"))
+    keys = stored(_split_groups(keys.select("doc_id", "component", "size", (F.col("n") - F.col("place")).alias("after"), "s.shingle"), "shingle"), "rare-shingles")
+    left, right = keys.where("component != top").alias("l"), keys.alias("r")
+    close = f"{100 + percent} * least(l.after, r.after) >= {percent} * (l.size + r.size)"
+    return (left.join(right, F.expr(f"l.shingle = r.shingle and l.component != r.component and {close}"))
+            .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, component): the smallest id that links (a, b) reach from each
     linked id.  Alternates large-star and small-star steps until the edges
@@ -178,19 +214,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "hub")), asc=False), 1, HUBS).alias("hubs")))
     stars = stored(near.select("doc_id", F.explode("hubs.hub").alias("hub"))
                    .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "candidates")
-    links = _confirmed(stars, texts, words, percent)
+    links = _confirmed(stars, _full_sets(stars.select(F.explode(F.array("a", "b")).alias("doc_id")), texts, words), percent)
 
     groups = components(links)
     labelled = (members.select("bucket", "doc_id").join(groups, "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
-    apart = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x != y").select("bucket"))
-    labelled = stored(labelled.join(apart, "bucket"), "split-buckets")
-    left, right = labelled.alias("l"), labelled.alias("r")
-    rest = stored(left.join(right, F.expr("l.bucket = r.bucket and l.doc_id < r.doc_id and l.component != r.component"))
-                  .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-                  .join(stars, ["a", "b"], "left_anti"), "other-candidates")
-    groups = components(links.union(_confirmed(rest, texts, words, percent)))
+    contested = stored(_split_groups(labelled, "bucket").select("doc_id", "component").distinct(), "contested")
+    sets = _full_sets(contested.select("doc_id"), texts, words)
+    rest = stored(_rare_pairs(sets.join(contested, "doc_id"), percent).join(stars, ["a", "b"], "left_anti"), "other-candidates")
+    groups = components(links.union(_confirmed(rest, sets, percent)))
 
     first = F.coalesce("first_id", "doc_id")
     found = (signed.select("doc_id", "n_shingles").join(firsts, "doc_id", "left").withColumn("first_id", first)
