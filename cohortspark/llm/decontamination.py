@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from cohortspark.llm.rows import list_array
 from cohortspark.llm.storage import stored
-from cohortspark.llm.text import ALPHANUMERIC, chunks, split_words
+from cohortspark.llm.text import ALPHANUMERIC, Chunk, Words, chunks, split_words
 
 WINDOW = 10
 # Characters of items that one automaton holds; more items take more passes.
@@ -149,12 +149,25 @@ class ItemAutomaton:
             yield int(starts[k]), codes[starts[k]:ends[k]].tolist()
 
 
-def _mark(batches, items: list[Item], window: int):
-    """Adds each row's hits and items to those of earlier passes."""
+def _without(chunk: Chunk, i: int, words: Words, hits: np.ndarray) -> str:
+    """The chunk's ``i``-th text without the words at ``hits``."""
+    hits = hits + words.firsts[i]
+    begins = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
+    kept, at = [], int(chunk.offsets[i])
+    for first, last in zip(hits[begins], hits[np.append(begins[1:], len(hits)) - 1]):
+        kept.append(chunk.data[at:words.starts[first]].tobytes())
+        at = int(words.ends[last])
+    return b"".join([*kept, chunk.data[at:chunk.offsets[i + 1]].tobytes()]).decode("utf-8", "replace")
+
+
+def _mark(batches, items: list[Item], window: int, cut: bool):
+    """Adds each row's hits and items to those of earlier passes, and cuts the
+    hits out of the texts if asked to."""
     automaton = ItemAutomaton(items, window)
     for batch in batches:
         sizes, hits, names = [], [], []
         before, named = batch.column("hits"), batch.column("items")
+        texts = batch.column("text").to_pylist() if cut else batch.column("text")
         for chunk in chunks(batch.column("text")):
             words = split_words(chunk, ALPHANUMERIC)
             hit, found = np.zeros(len(words.hashes), bool), {}
@@ -168,9 +181,11 @@ def _mark(batches, items: list[Item], window: int):
                     own[np.array(before[row].as_py())] = True
                 sizes.append(hi - lo)
                 hits.append(np.flatnonzero(own))
+                if cut and len(hits[-1]):
+                    texts[row] = _without(chunk, i, words, hits[-1])
                 names.append(sorted(found.get(i, set()) | set(named[row].as_py() or ())))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("text"), pa.array(sizes, pa.int64()), list_array(hits, pa.int32()),
+            [batch.column("row"), pa.array(texts, pa.string()) if cut else texts, pa.array(sizes, pa.int64()), list_array(hits, pa.int32()),
              pa.array(names, pa.list_(pa.string()))], names=["row", "text", "n_words", "hits", "items"])
 
 
@@ -184,14 +199,14 @@ def _hashed(items: list) -> list[Item]:
     return out
 
 
-def marked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = ("*",)) -> DataFrame:
+def marked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = ("*",), cut: bool = False) -> DataFrame:
     """For each row of ``docs``: its columns ``keep`` as the struct ``row``,
     text, n_words, hits (places of the words that occur in an item in a run
     of ``window`` words, or in a whole shorter item) and items (sorted ids).
 
     Words are runs of digits, letters and characters beyond ASCII; A to Z
     count as a to z.  Null and empty texts have no words.  Items without words
-    or id are never found.
+    or id are never found.  With ``cut``, text comes without the words hit.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -201,39 +216,18 @@ def marked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tu
     schema = StructType([rows.schema["row"], *StructType.fromDDL(f"text string, {MARKS}")])
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        rows = rows.mapInArrow(partial(_mark, items=_hashed(part), window=window), schema)
+        rows = rows.mapInArrow(partial(_mark, items=_hashed(part), window=window, cut=cut and k == passes - 1), schema)
         if passes > 1:
             rows = stored(rows, "marked")
     return rows
 
 
-def _cut(batches):
-    """The rows with the words at ``hits`` cut out of their texts."""
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for chunk in chunks(batch.column("text")):
-            words = split_words(chunk, ALPHANUMERIC)
-            for i in range(len(chunk.offsets) - 1):
-                hits = np.array(batch.column("hits")[chunk.first + i].as_py() or [], np.int64)
-                if not len(hits):
-                    continue
-                first = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
-                spans = zip(hits[first] + words.firsts[i], hits[np.append(first[1:], len(hits)) - 1] + words.firsts[i])
-                kept, at = [], int(chunk.offsets[i])
-                for lo, hi in spans:
-                    kept.append(chunk.data[at:words.starts[lo]].tobytes())
-                    at = int(words.ends[hi])
-                texts[chunk.first + i] = b"".join([*kept, chunk.data[at:chunk.offsets[i + 1]].tobytes()]).decode("utf-8", "replace")
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
-
-
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most: float = 0.5) -> DataFrame:
     """``docs`` without benchmark passages: matching spans are cut out of the
     texts, and documents of which a larger share than ``most`` matches are
     dropped whole.  Clean texts stay as they are, null ones too."""
-    rows = marked(docs, benchmark, window).where(F.size("hits") <= most * F.col("n_words"))
-    cut = rows.select("row", "text", "hits").mapInArrow(_cut, StructType([rows.schema["row"], rows.schema["text"]]))
-    return cut.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
+    rows = marked(docs, benchmark, window, cut=True).where(F.size("hits") <= most * F.col("n_words"))
+    return rows.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

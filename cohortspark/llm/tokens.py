@@ -43,7 +43,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.separator = special[0] if special else None
-        self.cache = WordCache()
+        self.cache = WordCache(1_000_000)
         self._clear()
 
     def _clear(self) -> None:

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.rows import annotated, sample_of, struct_array
-from cohortspark.llm.text import Chunk, Words, chunks, delimiter_table, mixed, split_words
+from cohortspark.llm.storage import stored
+from cohortspark.llm.text import SPACED, Chunk, Words, chunks, delimiter_table, mixed, shingles, split_words
 from cohortspark.llm.word_cache import WordCache
 
 FIT_ROWS = 50_000
@@ -152,6 +153,17 @@ def _distinct(reader: Reader, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.
     return text[first], meant[first], count
 
 
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    """The least hash of each text's runs of five words, which near copies
+    mostly share and other texts don't; null for texts without words."""
+    out = []
+    for chunk in chunks(texts):
+        words = split_words(chunk, SPACED)
+        for lo, hi in zip(words.firsts[:-1], words.firsts[1:]):
+            out.append(int(shingles(words.hashes[lo:hi], 5).min().view(np.int64)) if hi > lo else None)
+    return pa.array(out, pa.int64())
+
+
 def _word_counts(batches, model: np.ndarray):
     """How many toxic and other texts hold each word; under 0, the number of
     words in either."""
@@ -196,9 +208,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, times
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     known = sample_of(known, most, "doc_id")
     model = character_model(docs)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    # The words of a text that was copied often are no markers: one copy counts.
+    kin = annotated(texts.join(F.broadcast(known), "doc_id"), _least_shingles, "long", keep=("doc_id", "toxic"))
+    known = stored(kin.groupBy("found").agg(F.min_by("row", "row.doc_id").alias("row")).select("row.*"), "toxicity-labels")
     n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id").select("text", "toxic")
-    counts = (texts.mapInArrow(partial(_word_counts, model=model), "word long, toxic long, clean long")
+    counts = (texts.join(F.broadcast(known), "doc_id").select("text", "toxic").mapInArrow(partial(_word_counts, model=model), "word long, toxic long, clean long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where(F.col("toxic") >= max(3, n.get(1, 0) / 200)).toArrow())
     word, toxic, clean = (counts[c].to_numpy() for c in ("word", "toxic", "clean"))
