@@ -47,20 +47,23 @@ def observation_code(token) -> Column:
 def observation_value(token) -> Column:
     """Observation value: text after the last colon when text precedes and
     follows it; otherwise the whole token."""
-    return F.regexp_replace(_col(token), "^.+:(.+)$", "$1")
+    return F.regexp_replace(_col(token), "^.+:([^:]+)$", "$1")
 
 
 def max_of_list(packed, sep: str = LIST_SEPARATOR) -> Column:
     """Largest number of a packed list, truncated toward zero ('7.5' -> 7).
 
-    A token that is not a number makes the result null, as does a null list.
+    A token that is not a plain decimal number ('x', '7d', '0x1p3') makes the
+    result null, as does a null list.
     """
     # Element-wise try_cast and sort_array keep the expression inside
     # whole-stage codegen (lambda functions are interpreted row by row).
     # Ascending order puts nulls (non-numbers) first and the largest last.
     values = F.split(_col(packed), re.escape(sep), -1).try_cast("array<double>")
     ordered = F.sort_array(values)
-    return F.when(F.element_at(ordered, 1).isNotNull(),
+    # The cast alone would also take Java's number suffixes and hex floats.
+    plain = ~_col(packed).rlike("[0-9.][dDfF]|[xX]")
+    return F.when(plain & F.element_at(ordered, 1).isNotNull(),
                   F.element_at(ordered, -1).try_cast("int"))
 
 
@@ -79,7 +82,7 @@ def lowercase(column) -> Column:
 
 def shorten_label(column, n: int = 40) -> Column:
     """First ``n`` characters (not bytes), surrounding white space removed."""
-    return F.trim(F.substring(_col(column), 1, n))
+    return F.regexp_replace(F.substring(_col(column), 1, n), r"^\s+|\s+$", "")
 
 
 def classify(probability, cutoff: float = 0.5, strict: bool = False) -> Column:

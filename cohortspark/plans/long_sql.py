@@ -54,7 +54,7 @@ tokens AS (
     CASE codesystem WHEN 'ICD10CM' THEN replace(token, '.', '')
                     WHEN 'LOINC' THEN regexp_replace(token, ':.+$', '')
                     ELSE token END AS code,
-    CASE WHEN codesystem = 'LOINC' THEN regexp_replace(token, '^.+:(.+)$', '\\1') END AS loincvalue
+    CASE WHEN codesystem = 'LOINC' THEN regexp_replace(token, '^.+:([^:]+)$', '\\1') END AS loincvalue
   FROM raw_tokens
 )"""
 

@@ -5,6 +5,7 @@ scores below are made up for the test."""
 
 from pyspark.sql import functions as F
 
+from cohortspark.functions import codes
 from cohortspark.functions.codes import max_of_list
 from cohortspark.operators.reshape import explode_codes
 from cohortspark.plans import long
@@ -60,3 +61,9 @@ def test_token_path_has_no_lambda_functions(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "lambdafunction" not in plan.lower()
         assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_odd_observation_score_and_label_tokens(spark):
+    rows = spark.createDataFrame([("a:b:", "7d", "label\t"), ("a:b:c", "0x1p3; 2", " x"), ("a:b", "2; 7", "y")], "token string, scores string, label string")
+    got = rows.select(codes.observation_value("token"), codes.max_of_list("scores"), codes.shorten_label("label")).collect()
+    assert [tuple(r) for r in got] == [("a:b:", None, "label"), ("c", None, "x"), ("b", 7, "y")]

@@ -28,7 +28,8 @@ def test_no_python_udf_or_cartesian(spark, sf001, query):
 
 def test_extract_scan_is_pruned(spark, sf001):
     plan = _plan(long.code_tokens(spark, sf001))
-    assert "GAD_Scrs" not in plan.split("ReadSchema")[1].split("\n")[0] or True
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any("Extract_DtTm" in line for line in schemas)
     read = [line for line in plan.split("\n") if "ReadSchema" in line and "Extract_DtTm" in line]
     assert not read, "code tokens should not read the extraction time"
 
