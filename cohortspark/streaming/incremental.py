@@ -7,9 +7,10 @@ handled by ``foreachBatch``:
    written to a table partitioned by batch id (re-running a batch after a
    failure overwrites its own partition, so nothing is counted twice);
 2. the patients it touches are located by a hash bucket of the patient id;
-   the long table is stored partitioned by that bucket, and only the
-   touched buckets are rebuilt from all mapped rows of those buckets and
-   rewritten with dynamic partition overwrite.
+   only the touched buckets are rebuilt, from all mapped rows of those
+   buckets, and written as the batch's version of them;
+3. the list of buckets that a batch has rebuilt says which version of each
+   is current, so a bucket whose last rows went away is simply empty.
 
 A late abortive code therefore removes the episode's earlier rows, and a
 new first event updates every row of that patient.  The stream's own
@@ -43,28 +44,35 @@ class LongTableMaintainer:
         self.spark, self.base, self.out, self.buckets = spark, base, out, buckets
         self.mapped_path = os.path.join(out, "mapped")
         self.long_path = os.path.join(out, "long")
+        self.rebuilt_path = os.path.join(out, "rebuilt")
         self.concepts = clean_concepts(read_table(spark, base, "value_sets"))
         self.deliveries = parse_deliveries(read_table(spark, base, "deliveries"))
         self.demographics = resolve_demographics(read_table(spark, base, "demographics"),
                                                  read_table(spark, base, "race_xwalk"),
                                                  read_table(spark, base, "ethnicity_xwalk"))
 
+    def _mapped(self, rows: DataFrame) -> DataFrame:
+        return map_codes(tokenize_extract(apply_null_tokens(rows)), self.concepts) \
+            .withColumn("bucket", bucket_of(buckets=self.buckets))
+
+    def _long(self, mapped: DataFrame) -> DataFrame:
+        return build_long_from_mapped(mapped.drop("batch_id", "bucket"), self.deliveries, self.demographics) \
+            .withColumn("bucket", bucket_of(buckets=self.buckets))
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        mapped = map_codes(tokenize_extract(apply_null_tokens(batch)), self.concepts) \
-            .withColumn("bucket", bucket_of(buckets=self.buckets)) \
-            .withColumn("batch_id", F.lit(int(batch_id)))
-        mapped.write.mode("overwrite").partitionBy("batch_id").parquet(self.mapped_path)
-        touched = [r.bucket for r in spark.read.parquet(self.mapped_path)
-                   .where(F.col("batch_id") == int(batch_id)).select("bucket").distinct().collect()]
-        if not touched:
-            return
-        every = spark.read.parquet(self.mapped_path).where(F.col("bucket").isin(touched))
-        long = build_long_from_mapped(every.drop("batch_id", "bucket"), self.deliveries,
-                                      self.demographics)
-        (long.withColumn("bucket", bucket_of(buckets=self.buckets))
-             .write.mode("overwrite").partitionBy("bucket").parquet(self.long_path))
+        spark, number = batch.sparkSession, F.lit(int(batch_id)).alias("batch_id")
+
+        def write(rows: DataFrame, path: str) -> None:
+            (rows.select("*", number).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(path))
+
+        mapped = self._mapped(batch)
+        write(mapped, self.mapped_path)
+        # A declared schema also reads a table that has no rows yet.
+        every = spark.read.schema(mapped.select("*", number).schema).parquet(self.mapped_path)
+        touched = [r.bucket for r in every.where(F.col("batch_id") == int(batch_id)).select("bucket").distinct().collect()]
+        write(self._long(every.where(F.col("bucket").isin(touched))), self.long_path)
+        write(spark.createDataFrame([(b,) for b in touched], "bucket int"), self.rebuilt_path)
 
     def start(self, source_dir: str, pattern: str, checkpoint: str, files_per_trigger: int = 1,
               available_now: bool = True):
@@ -79,7 +87,11 @@ class LongTableMaintainer:
         return writer.start()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.long_path).select(*LONG_COLUMNS)
+        read, empty = self.spark.read, self.spark.createDataFrame([], SCHEMAS["trimester_rows"])
+        schema = self._long(self._mapped(empty)).withColumn("batch_id", F.lit(0)).schema
+        current = (read.schema("bucket int, batch_id int").parquet(self.rebuilt_path)
+                   .groupBy("bucket").agg(F.max("batch_id").alias("batch_id")))
+        return read.schema(schema).parquet(self.long_path).join(current, ["bucket", "batch_id"], "left_semi").select(*LONG_COLUMNS)
 
 
 def incremental_long_table(spark: SparkSession, base: str) -> DataFrame:
@@ -92,6 +104,6 @@ def incremental_long_table(spark: SparkSession, base: str) -> DataFrame:
         raise ValueError("spark.checkpoint.dir must name a shared folder")
     out = os.path.join(root, f"incremental-long-{uuid.uuid4().hex}")
     job = LongTableMaintainer(spark, base, out)
-    query = job.start(base, "trimester_rows.parquet", os.path.join(out, "_stream"))
+    query = job.start(os.path.join(base, "trimester_rows.parquet"), "*.parquet", os.path.join(out, "_stream"))
     query.awaitTermination()
     return job.table()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.plans.long import long_table
 from cohortspark.sources.tables import read_table
-from cohortspark.streaming.incremental import LongTableMaintainer
+from cohortspark.streaming.incremental import LongTableMaintainer, incremental_long_table
 
 
 def _rows(df):
@@ -43,3 +43,29 @@ def test_restart_and_replay(spark, sf001):
                if d.startswith("batch_id=")]
     job.handle_batch(last, max(batches))
     assert _rows(job.table()) == want
+
+
+def test_late_abortive_code_empties_a_bucket(spark, sf001):
+    """Made-up rows: a batch without mapped codes, one delivered episode, then
+    an abortive code for it."""
+    job = LongTableMaintainer(spark, sf001, tempfile.mkdtemp(prefix="stream-", dir="/tmp"), buckets=4)
+    raw = read_table(spark, sf001, "trimester_rows", tokens=False)
+    abortive = job.concepts.where("vsacname = 'AbortiveOutcome' and codesystem = 'ICD10CM'").select("code").first().code
+    episode = long_table(spark, sf001).where("codesystem = 'ICD10CM'").select("patient_id", "episode_id").first()
+    key = f"{episode.patient_id}-{episode.episode_id}"
+    rows = raw.where(F.col("MyLua_OBEpisode_ID") == key)
+    job.handle_batch(rows.withColumns({c: F.lit(None).cast("string") for c in ("DX_Codes", "Meds_RXNORM", "CPT_Codes", "ObsrvtnData_Obsrvtn_Array")}), 0)
+    assert job.table().count() == 0
+    job.handle_batch(rows, 1)
+    assert job.table().count() > 0
+    job.handle_batch(rows.limit(1).withColumn("DX_Codes", F.lit(abortive)), 2)
+    assert job.table().count() == 0
+
+
+def test_extract_may_be_a_dataset_folder(spark, sf001):
+    base = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in os.listdir(sf001):
+        if name != "trimester_rows.parquet":
+            os.symlink(os.path.join(sf001, name), os.path.join(base, name))
+    read_table(spark, sf001, "trimester_rows", tokens=False).repartition(2).write.parquet(os.path.join(base, "trimester_rows.parquet"))
+    assert _rows(incremental_long_table(spark, base)) == _rows(long_table(spark, sf001))
