@@ -36,6 +36,8 @@ LONG_COLUMNS = ["patient_id", "episode_id", "Trimester", "Age", "PHQ", "EPDS", "
 TOKEN_COLUMNS = ["patient_id", "episode_id", "Trimester", "Age", "PHQ", "EPDS", "codesystem",
                  "code", "loincvalue"]
 MAPPED_COLUMNS = TOKEN_COLUMNS + ["vsacname", "description"]
+# Bits of the packed events of an episode.
+DEPRESSION_EVENT, ABORTIVE_EVENT = 1, 2
 DELIVERY_ATTRIBUTES = ["DLVRY_DT_YEAR", "RH_STS", "DLVRY_METHOD", "GEST_AGE_WKS"]
 
 
@@ -120,6 +122,28 @@ def first_events(mapped: DataFrame) -> DataFrame:
         F.min(F.when(F.col("has_abortive"), F.col("episode_id"))).alias("FirstAbortedInd"))
 
 
+def history_events(mapped: DataFrame) -> tuple:
+    """(each patient's first events, the abortive episodes).
+
+    Only rows of the history concepts are shuffled; a patient without any is
+    absent.  An episode's events are packed into one number and both results
+    ask for the same rows and columns, so Spark builds the per-episode table
+    once and reuses its shuffle for the other."""
+    concept = F.col("vsacname")
+    events = (mapped.where(concept.isin(*DEPRESSION_HISTORY_CONCEPTS, ABORTIVE_CONCEPT)
+                           & F.col("patient_id").isNotNull() & F.col("episode_id").isNotNull())
+              .groupBy(*K).agg(F.bit_or(F.when(concept == ABORTIVE_CONCEPT, ABORTIVE_EVENT)
+                                        .otherwise(DEPRESSION_EVENT)).alias("events")))
+
+    def has(event):
+        return F.col("events").bitwiseAND(F.lit(event)) != 0
+
+    firsts = events.groupBy("patient_id").agg(
+        F.min(F.when(has(DEPRESSION_EVENT), F.col("episode_id"))).alias("FirstDepressionInd"),
+        F.min(F.when(has(ABORTIVE_EVENT), F.col("episode_id"))).alias("FirstAbortedInd"))
+    return firsts, events.where(has(ABORTIVE_EVENT)).select(*K)
+
+
 def abortive_keys(mapped: DataFrame) -> DataFrame:
     """Distinct episodes (non-null keys) carrying an abortive-outcome code."""
     return (mapped.where((F.col("vsacname") == ABORTIVE_CONCEPT) & F.col("episode_id").isNotNull()
@@ -131,7 +155,7 @@ def drop_abortive(mapped: DataFrame, abortive: DataFrame, firsts: DataFrame) ->
     """Anti join removing every row of an abortive episode (rows with a null
     episode stay), then each patient's first-event episodes."""
     kept = mapped.join(abortive, K, "left_anti")
-    return kept.join(small_side(firsts), "patient_id", "left") \
+    return kept.join(firsts, "patient_id", "left") \
         .select(*MAPPED_COLUMNS, "FirstDepressionInd", "FirstAbortedInd")
 
 
@@ -149,16 +173,7 @@ def build_long_from_mapped(mapped: DataFrame, deliveries: DataFrame,
                            demographics: DataFrame) -> DataFrame:
     """The long table from mapped code rows, parsed deliveries and resolved
     demographics (history and exclusions are derived from ``mapped``)."""
-    # Only rows of the history concepts can set a flag, and patients without
-    # such rows get null history from the left join either way, so the
-    # history pass shuffles those rows alone, not every mapped code.
-    history_rows = mapped.where(
-        F.col("vsacname").isin(*DEPRESSION_HISTORY_CONCEPTS, ABORTIVE_CONCEPT))
-    flags = episode_flags(history_rows)
-    firsts = flags.groupBy("patient_id").agg(
-        F.min(F.when(F.col("has_depression"), F.col("episode_id"))).alias("FirstDepressionInd"),
-        F.min(F.when(F.col("has_abortive"), F.col("episode_id"))).alias("FirstAbortedInd"))
-    abortive = flags.where(F.col("has_abortive") & F.col("episode_id").isNotNull()).select(*K)
+    firsts, abortive = history_events(mapped)
     dims = episode_dimensions(deliveries, firsts, demographics, abortive)
     return mapped.join(dims, K, "inner").select(*LONG_COLUMNS)
 
@@ -247,11 +262,7 @@ def abortive_episodes(spark: SparkSession, base: str) -> DataFrame:
 def non_abortive_rows(spark: SparkSession, base: str) -> DataFrame:
     """Mapped rows without abortive episodes, with first-event episodes."""
     mapped = Inputs(spark, base).mapped()
-    flags = episode_flags(mapped)
-    firsts = flags.groupBy("patient_id").agg(
-        F.min(F.when(F.col("has_depression"), F.col("episode_id"))).alias("FirstDepressionInd"),
-        F.min(F.when(F.col("has_abortive"), F.col("episode_id"))).alias("FirstAbortedInd"))
-    abortive = flags.where(F.col("has_abortive") & F.col("episode_id").isNotNull()).select(*K)
+    firsts, abortive = history_events(mapped)
     return drop_abortive(mapped, abortive, firsts)
 
 

@@ -9,8 +9,8 @@ period, and one aggregate over (horizon, episode) builds every snapshot.
 Both aggregates group by a superset of the episode key, so the long
 table's episode partitioning is reused and nothing else is shuffled.
 
-Labels and demographics come from the wide table.  Joining them on the
-episode key gives one row per feature episode.  Joining them on the
+Labels and demographics are those of the wide table.  Taken from the same
+episode, they give one row per feature episode.  Joining them on the
 patient only, as the original study did, gives every pair of a patient's
 wide rows and feature episodes; that pairing is quadratic in a patient's
 episode count (the placeholder patient has thousands), so it is never
@@ -20,23 +20,25 @@ counts instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..spec import DEFAULT_SPEC, FIRST_POSTNATAL_PERIOD, SLEEP_CONCEPT, StudySpec
+from ..spec import (DEFAULT_SPEC, DEPRESSION_CONCEPT, FIRST_POSTNATAL_PERIOD, SLEEP_CONCEPT,
+                    StudySpec)
 from .long import Inputs
-from .wide import build_wide, code_windows, fold, rename_concepts
+from .wide import (build_wide, code_windows, episode_values, fold, rename_concepts,
+                   with_outcome)
 
 K = ["patient_id", "episode_id"]
 LABEL_COLUMNS = ["Age", "race", "marital_status", "hisp_latino_p", "Depression", "PHQ_Dep",
                  "EPDS_Dep"]
 
 
-def horizon_features(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+def horizon_features(windows: DataFrame, spec: StudySpec = DEFAULT_SPEC, labels=()) -> DataFrame:
     """Per (horizon, episode) present at that horizon: folded prenatal counts,
     ``PostnatalSleep`` (null before horizon 4) and the patient's first-event
-    episodes."""
-    windows = code_windows(rename_concepts(long), with_attributes=True)
+    episodes, from the episodes' code windows.  ``labels`` are columns with
+    one value per episode that are carried along."""
     last = max(spec.horizons)
     start = F.least(F.col("pre_min"), F.col("post_min"))
     exploded = (windows.where(start.isNotNull() & (start <= last))
@@ -45,7 +47,7 @@ def horizon_features(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFra
     h, c = F.col("horizon"), F.col("vsacname")
     pre = F.col("pre_min") <= h
     post = F.col("post_min") <= h
-    agg = exploded.groupBy("horizon", *K).agg(
+    agg = exploded.groupBy("horizon", *K, *labels).agg(
         F.bool_or(pre).alias("has_prenatal"), F.bool_or(post).alias("has_postnatal"),
         *[F.count_if(pre & (c == v)).cast("long").alias(f"n::{v}") for v in spec.vocabulary],
         F.count_if(post & (c == SLEEP_CONCEPT)).cast("long").alias("sleep"),
@@ -55,17 +57,36 @@ def horizon_features(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFra
                                                  F.col("has_postnatal")))
     n = {v: F.col(f"`n::{v}`") for v in spec.vocabulary}
     return present.select(
-        "horizon", *K, *fold(n, spec),
+        "horizon", *K, *labels, *fold(n, spec),
         F.when(h >= FIRST_POSTNATAL_PERIOD, F.col("sleep")).alias("PostnatalSleep"),
         "FirstDepressionInd", "FirstAbortedInd")
 
 
-def label_episodes(features: DataFrame, wide: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Snapshots with labels joined on the episode key: one row per feature
-    episode that is also a wide-table episode."""
-    labels = wide.select(*K, *LABEL_COLUMNS)
-    j = features.join(labels, K, "inner")
-    return j.select(
+def labelled_windows(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Code windows of the wide table's episodes, each with its episode's
+    labels.  The labels are windows over an episode's own rows, which the
+    long table has already brought together, so the events are neither read
+    nor shuffled a second time."""
+    episode = Window.partitionBy(*K)
+    windows = code_windows(rename_concepts(long), with_attributes=True)
+    post = F.col("post_min").isNotNull()
+    values = windows.select(
+        *K, "vsacname", "pre_min", "post_min", "FirstDepressionInd", "FirstAbortedInd",
+        F.count("pre_min").over(episode).alias("prenatal_rows"),
+        F.count("post_min").over(episode).alias("postnatal_rows"),
+        F.count(F.when(post & (F.col("vsacname") == DEPRESSION_CONCEPT), 1)).over(episode)
+        .alias("depression_codes"),
+        *episode_values(lambda aggregate: aggregate.over(episode)))
+    return with_outcome(values.where((F.col("prenatal_rows") > 0)
+                                     & (F.col("postnatal_rows") > 0)), spec)
+
+
+def build_snapshots(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """All horizons' snapshots in one DataFrame with a ``horizon`` column: one
+    row per feature episode that is also a wide-table episode, with that
+    episode's labels."""
+    features = horizon_features(labelled_windows(long, spec), spec, LABEL_COLUMNS)
+    return features.select(
         "horizon", *K, *LABEL_COLUMNS, *spec.features, "PostnatalSleep",
         F.coalesce(F.col("FirstDepressionInd") < F.col("episode_id"), F.lit(False))
         .alias("PriorDepressionInd"),
@@ -75,13 +96,6 @@ def label_episodes(features: DataFrame, wide: DataFrame, spec: StudySpec = DEFAU
                    F.lit(False)).alias("NonMinority"))
 
 
-def build_snapshots(long: DataFrame, spec: StudySpec = DEFAULT_SPEC,
-                    wide: DataFrame | None = None) -> DataFrame:
-    """All horizons' snapshots in one DataFrame with a ``horizon`` column."""
-    wide = wide if wide is not None else build_wide(long, spec)
-    return label_episodes(horizon_features(long, spec), wide, spec)
-
-
 def patient_join_counts(features: DataFrame, wide: DataFrame) -> DataFrame:
     """Rows per horizon of the patient-level label join, computed as the sum
     over patients of (wide rows) x (feature episodes) without forming pairs."""
@@ -103,7 +117,7 @@ def snapshot_row_counts(spark: SparkSession, base: str) -> DataFrame:
     join; every horizon appears, with 0 when empty."""
     spec = DEFAULT_SPEC
     long = Inputs(spark, base).long()
-    features = horizon_features(long, spec)
+    features = horizon_features(code_windows(rename_concepts(long), with_attributes=True), spec)
     wide = build_wide(long, spec)
     episode = (features.join(wide.select(*K), K, "left_semi")
                .groupBy("horizon").agg(F.count(F.lit(1)).alias("rows")))

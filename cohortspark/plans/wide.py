@@ -105,6 +105,26 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
+def episode_values(over) -> list:
+    """Age, first-row demographics and scores of an episode from its code
+    windows.  ``over`` gets every aggregate: it returns it as it is for a
+    grouping, or turns it into a window expression."""
+    first = over(F.min("first"))
+    return [F.when(over(F.sum("age_nulls")) == 0, over(F.min("age_min"))).alias("Age"),
+            *[first.getField(name).alias(name)
+              for name in ("race", "marital_status", "hisp_latino_p", "PHQ", "EPDS")]]
+
+
+def with_outcome(episodes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Adds the screening flags and the composite outcome ``Depression``:
+    postnatal depression codes + PHQ_Dep + EPDS_Dep."""
+    return episodes.withColumns({
+        "PHQ_Dep": F.coalesce(F.col("PHQ") >= spec.phq_cutoff, F.lit(False)),
+        "EPDS_Dep": F.coalesce(F.col("EPDS") >= spec.epds_cutoff, F.lit(False))}) \
+        .withColumn("Depression", F.col("depression_codes") + F.col("PHQ_Dep").cast("long")
+                    + F.col("EPDS_Dep").cast("long"))
+
+
 def episode_counts(windows: DataFrame, spec: StudySpec = DEFAULT_SPEC,
                    with_attributes: bool = False) -> DataFrame:
     """Per episode: distinct prenatal codes per vocabulary concept (zeros
@@ -112,16 +132,9 @@ def episode_counts(windows: DataFrame, spec: StudySpec = DEFAULT_SPEC,
     episode has any prenatal / postnatal row at all (plus the attributes when
     the windows carry them)."""
     pre, post, c = F.col("pre_min").isNotNull(), F.col("post_min").isNotNull(), F.col("vsacname")
-    extra = []
-    if with_attributes:
-        first = F.min("first")
-        extra = [F.when(F.sum("age_nulls") == 0, F.min("age_min")).alias("Age"),
-                 first.getField("race").alias("race"),
-                 first.getField("marital_status").alias("marital_status"),
-                 first.getField("hisp_latino_p").alias("hisp_latino_p"),
-                 first.getField("PHQ").alias("PHQ"), first.getField("EPDS").alias("EPDS"),
-                 F.min("FirstDepressionInd").alias("FirstDepressionInd"),
-                 F.min("FirstAbortedInd").alias("FirstAbortedInd")]
+    extra = [*episode_values(lambda aggregate: aggregate),
+             F.min("FirstDepressionInd").alias("FirstDepressionInd"),
+             F.min("FirstAbortedInd").alias("FirstAbortedInd")] if with_attributes else []
     return windows.groupBy(*K).agg(*extra,
         F.bool_or(pre).alias("has_prenatal"), F.bool_or(post).alias("has_postnatal"),
         *[_count_if(pre & (c == v)).alias(f"n::{v}") for v in spec.vocabulary],
@@ -136,19 +149,15 @@ def build_wide(long: DataFrame, spec: StudySpec = DEFAULT_SPEC,
     ``Depression`` (postnatal depression codes + PHQ_Dep + EPDS_Dep),
     ``PostnatalSleep``, history flags and ``NonMinority``."""
     long = rename_concepts(long)
-    joined = episode_counts(code_windows(long, with_attributes=True), spec,
-                            with_attributes=True) \
-        .where(F.col("has_prenatal") & F.col("has_postnatal")) \
-        .withColumn("PHQ_Dep", F.coalesce(F.col("PHQ") >= spec.phq_cutoff, F.lit(False))) \
-        .withColumn("EPDS_Dep", F.coalesce(F.col("EPDS") >= spec.epds_cutoff, F.lit(False)))
+    episodes = episode_counts(code_windows(long, with_attributes=True), spec,
+                              with_attributes=True)
+    joined = with_outcome(episodes.where(F.col("has_prenatal") & F.col("has_postnatal")), spec)
     n = {v: F.col(f"`n::{v}`") for v in spec.vocabulary}
-    outcome = (F.col("depression_codes") + F.col("PHQ_Dep").cast("long")
-               + F.col("EPDS_Dep").cast("long"))
     extra = [F.col("depression_codes")] if keep_outcome_parts else []
     return joined.select(
         *K, "Age", "race", "marital_status", "hisp_latino_p", "PHQ_Dep", "EPDS_Dep",
         *fold(n, spec),
-        outcome.alias("Depression"), F.col("PostnatalSleep"),
+        "Depression", "PostnatalSleep",
         F.coalesce(F.col("FirstDepressionInd") < F.col("episode_id"), F.lit(False))
         .alias("PriorDepressionInd"),
         F.coalesce(F.col("FirstAbortedInd") < F.col("episode_id"), F.lit(False))
