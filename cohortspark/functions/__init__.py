@@ -1,10 +1,10 @@
 """Column-level functions (``Column -> Column``), all built-in Spark
 expressions so they stay inside whole-stage code generation."""
 
-from .codes import (classify, clean_names, episode_number, lowercase, max_of_list,
-                    normalize_code, observation_code, observation_value, patient_number,
+from .codes import (clean_names, episode_number, max_of_list, normalize_code,
+                    observation_code, observation_value, patient_number,
                     shorten_label, system_rank)
 
-__all__ = ["classify", "clean_names", "episode_number", "lowercase", "max_of_list",
-           "normalize_code", "observation_code", "observation_value", "patient_number",
+__all__ = ["clean_names", "episode_number", "max_of_list", "normalize_code",
+           "observation_code", "observation_value", "patient_number",
            "shorten_label", "system_rank"]

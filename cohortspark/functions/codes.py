@@ -76,21 +76,11 @@ def system_rank(system) -> Column:
     return expr
 
 
-def lowercase(column) -> Column:
-    return F.lower(_col(column))
-
-
 def shorten_label(column, n: int = 40) -> Column:
     """First ``n`` characters (not bytes), surrounding white space removed."""
     return F.regexp_replace(F.substring(_col(column), 1, n), r"^\s+|\s+$", "")
 
 
-def classify(probability, cutoff: float = 0.5, strict: bool = False) -> Column:
-    """0/1 prediction: ``p >= cutoff`` (or ``p > cutoff`` when strict)."""
-    p = _col(probability)
-    return (p > cutoff if strict else p >= cutoff).cast("int")
-
-
 def clean_names(names, lower: bool = False):
     """Safe identifiers: runs of punctuation and spaces become one ``_``;
     a leading digit gets an ``x`` prefix; case-insensitive collisions get

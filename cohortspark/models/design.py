@@ -8,6 +8,9 @@ row count) and the feature list is fixed before any fitting.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +44,11 @@ def design(df: DataFrame, columns, label=None, keep=()) -> tuple:
     double), after dropping rows with a null in any used column; returns
     (DataFrame, feature names)."""
     used = list(columns)
-    complete = df.dropna("any", subset=used)
+    # One condition per column: the planner moves each on its own, where a
+    # joint test of all columns would be rewritten for every renamed one.
+    complete = df
+    if used:
+        complete = df.where(reduce(and_, [F.col(f"`{c}`").isNotNull() for c in used]))
     plan = feature_plan(complete, used)
     cols = [*keep, F.array(*[c for _, c in plan]).alias("x")]
     if label is not None:
@@ -49,15 +56,6 @@ def design(df: DataFrame, columns, label=None, keep=()) -> tuple:
     return complete.select(*cols), [n for n, _ in plan]
 
 
-def linear_score(beta) -> F.Column:
-    """Probability of class 1 from ``x`` and a literal coefficient list
-    ``[intercept, b1, ..., bp]``."""
-    b = [float(v) for v in beta]
-    terms = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(v) for v in b[1:]]),
-                                   lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
-    return 1.0 / (1.0 + F.exp(-(F.lit(b[0]) + terms)))
-
-
 def array_score(beta_col: str = "beta") -> F.Column:
     """Probability of class 1 from ``x`` and an array column of coefficients."""
     beta = F.col(beta_col)

@@ -6,18 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cohort_counts(df: DataFrame, stage: str | None = None,
-                  patient: str = "patient_id", episode: str = "episode_id") -> DataFrame:
-    """Rows (repeats counted), distinct non-null patients and distinct
-    ``(patient, episode)`` pairs with both non-null; exact counts."""
-    cols = [F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(patient).alias("patients"),
-            F.count_distinct(patient, episode).alias("episodes")]
-    if stage is not None:
-        return df.agg(*cols).select(F.lit(stage).alias("stage"), "rows", "patients", "episodes")
-    return df.agg(*cols)
-
-
 def _percent(count, total):
     return F.round(F.try_divide(count * F.lit(100.0), total), 2)
 
@@ -55,18 +43,3 @@ def null_breakdown(df: DataFrame, column: str, label: str | None = None) -> Data
     if label is not None:
         out = out.select(F.lit(label).alias("score"), "*")
     return out
-
-
-def count_by(df: DataFrame, **expressions) -> DataFrame:
-    """Row count per value of each named expression."""
-    return df.groupBy(*[e.alias(n) for n, e in expressions.items()]).count()
-
-
-def episodes_with(df: DataFrame, concepts, keys=("patient_id", "episode_id"),
-                  concept: str = "vsacname") -> DataFrame:
-    """Distinct keys where any row carries one of ``concepts`` (null keys
-    excluded)."""
-    k = [F.col(c) for c in keys]
-    return (df.where(F.col(concept).isin(*concepts))
-              .where(F.greatest(*[c.isNull() for c in k]) == F.lit(False))
-              .select(*keys).distinct())

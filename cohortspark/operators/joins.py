@@ -19,9 +19,3 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     otherwise unchanged, so the join shuffles (and adaptive execution may
     still broadcast it once it has measured the real size)."""
     return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
-def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Joins a (usually small) lookup table to a large table."""
-    return big.join(small_side(lookup, limit), on=on, how=how)

@@ -49,14 +49,6 @@ def unpivot_categories(df: DataFrame, code: str, columns, name: str = "CCSR_cat"
             .distinct())
 
 
-def pivot_counts(df: DataFrame, keys, name: str, value: str, vocabulary) -> DataFrame:
-    """Long ``(keys, name, value)`` count rows to one column per vocabulary
-    entry (0 where absent), in one aggregate of conditional sums."""
-    return df.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(F.col(name) == v, F.col(value))), F.lit(0)).cast("long").alias(v)
-        for v in vocabulary])
-
-
 def pivot_values(df: DataFrame, keys, name: str, value: str, names) -> DataFrame:
     """Long to wide with one value per cell (null where absent)."""
     return df.groupBy(*keys).pivot(name, list(names)).agg(F.first(value, ignorenulls=True))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import episode_number, max_of_list, normalize_code, patient_number
-from ..operators.aggregates import cohort_counts, null_breakdown
+from ..operators.aggregates import null_breakdown
 from ..operators.joins import small_side
 from ..operators.reshape import explode_codes
 from ..sources.tables import read_table
@@ -191,13 +191,14 @@ def build_long(raw: DataFrame, value_sets: DataFrame, demo: DataFrame, deliverie
 
 class Inputs:
     """The study's input tables under one folder, each read with its
-    declared schema and only the columns a plan asks for."""
+    declared schema and only the columns a plan asks for.  ``fmt`` is
+    "parquet" or, for folders of ``<table>.csv`` with header lines, "csv"."""
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+        self.spark, self.base, self.fmt = spark, base, fmt
 
     def __call__(self, name: str, columns=None) -> DataFrame:
-        return read_table(self.spark, self.base, name, columns)
+        return read_table(self.spark, self.base, name, columns, fmt=self.fmt)
 
     @property
     def extract(self):

@@ -20,9 +20,12 @@ counts instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import write_snapshots, write_table
 from ..spec import (DEFAULT_SPEC, DEPRESSION_CONCEPT, FIRST_POSTNATAL_PERIOD, SLEEP_CONCEPT,
                     StudySpec)
 from .long import Inputs
@@ -131,3 +134,12 @@ def snapshot_row_counts(spark: SparkSession, base: str) -> DataFrame:
                         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def write_episode_tables(spark: SparkSession, base: str, out: str) -> dict:
+    """Writes the wide table and the snapshots, one partition per horizon,
+    replacing earlier ones.  ``study.fit_study`` can train from the stored
+    snapshots (``sinks.read_snapshots``)."""
+    long = Inputs(spark, base).long()
+    return {"wide": write_table(build_wide(long), os.path.join(out, "wide")),
+            "snapshots": write_snapshots(build_snapshots(long), os.path.join(out, "snapshots"))}

@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from ..models.design import array_score, design
 from ..models.lasso import cv_lasso, prepare
 from ..operators import metrics as M
+from ..operators.reshape import pivot_values
 from ..operators.splits import balanced_folds, draw_key, exact_split
+from ..sources.tables import files_version
 from ..spec import DEFAULT_SPEC, StudySpec
 from .long import Inputs
 from .snapshots import build_snapshots
 
 IDS = ["patient_id", "episode_id"]
+STUDY_TABLES = ("trimester_rows", "value_sets", "demographics", "deliveries", "race_xwalk",
+                "ethnicity_xwalk")
 ASSESSED = ("PCC", "AUC", "Sensitivity", "Specificity", "FScore", "TypeIError", "TypeIIError",
             "BrierScore", "PPV", "NPV")
 
@@ -126,8 +130,10 @@ _CACHE: dict = {}
 
 
 def study_for(spark: SparkSession, base: str, ablation: bool = False) -> StudyFit:
-    """The fitted study for an input folder, fitted once per session."""
-    key = (spark.sparkContext.applicationId, base, ablation)
+    """The fitted study for an input folder, fitted once per session and state
+    of the input files."""
+    key = (spark.sparkContext.applicationId, base, files_version(spark, base, STUDY_TABLES),
+           ablation)
     if key not in _CACHE:
         snaps = build_snapshots(Inputs(spark, base).long())
         if ablation:
@@ -258,12 +264,7 @@ def study_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 def study_metrics_wide(spark: SparkSession, base: str) -> DataFrame:
     """Test metrics with one column per metric, one row per horizon and trial."""
-    return M_pivot(lasso_study(spark, base))
-
-
-def M_pivot(assess: DataFrame) -> DataFrame:
-    from ..operators.reshape import pivot_values
-    return pivot_values(assess, ["trimester", "trial"], "vari", "val", ASSESSED)
+    return pivot_values(lasso_study(spark, base), ["trimester", "trial"], "vari", "val", ASSESSED)
 
 
 def screening_ablation_study(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Writes ``df`` to ``path``, replacing any earlier table there."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Values are written as they are: spaces at their ends and
+        # microseconds stay.
+        writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                       ignoreTrailingWhiteSpace=False,
+                       timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
     else:
         writer.format(fmt).save(path)
     return path

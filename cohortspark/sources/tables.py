@@ -67,17 +67,28 @@ def apply_null_tokens(df: DataFrame, tokens=BLANK_TOKENS, columns=None) -> DataF
     return df.withColumns({n: null_tokens(n, tokens) for n in names})
 
 
-def table_path(base: str, name: str) -> str:
-    return os.path.join(base, f"{name}.parquet")
+def table_path(base: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(base, f"{name}.{fmt}")
+
+
+def files_version(spark: SparkSession, base: str, names) -> int:
+    """A number that changes when a file of the named tables does.  Only the
+    files' paths, sizes and times are read."""
+    files = spark.read.format("binaryFile").load([table_path(base, name) for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def read_table(spark: SparkSession, base: str, name: str, columns=None,
-               tokens: bool = True) -> DataFrame:
+               tokens: bool = True, fmt: str = "parquet") -> DataFrame:
     """Reads input ``name`` under ``base`` with its declared schema.
 
     Only ``columns`` are projected, so Parquet reads no other column.  Null
     tokens apply to the tables that use them when ``tokens`` is true.
     """
+    if fmt == "csv":
+        df = read_csv(spark, table_path(base, name, fmt), SCHEMAS[name],
+                      BLANK_TOKENS if tokens and name in BLANK_NULL_TABLES else ())
+        return df if columns is None else df.select(*columns)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
     if columns is not None:
         df = df.select(*columns)
@@ -101,8 +112,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
                             F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})"))
         cols.append(c.alias(f.name))
     return raw.select(*cols)
-
-
-def read_columns(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Reads only the named columns of a Parquet dataset (pruned at the scan)."""
-    return spark.read.parquet(path).select(*columns)

@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.models.lasso import _sigmoid, cv_lasso, fit_fixed, prepare, proximal_solve
-from cohortspark.models.loo import active_inverse, approximate_loo_eta
+from cohortspark.models.lasso import _sigmoid, cv_lasso, prepare, proximal_solve
+from cohortspark.models.l1 import fit_l1
+from cohortspark.models.loo import active_inverse, approximate_loo_eta, loss_hessians
 from cohortspark.operators.splits import draw_key, rank_within
+from cohortspark.plans import horizon_models as H
 from cohortspark.plans import study as S
 from cohortspark.plans import wide_sql as Q
+from cohortspark.plans.category_model import category_lasso_model
 
 from .oracle import assert_same, duck
 
@@ -98,12 +101,43 @@ def test_approximate_loo_against_refitting_every_row(spark):
     assert np.mean(np.abs(exact - approx)) < 0.05
 
 
-def test_fixed_penalty_fit_matches_numpy(spark):
-    df, X, y = _planted(spark, n=600, p=4, seed=5)
-    lam = 1.0 / len(y)
-    got = fit_fixed(prepare(df.where("g = 1")), [1], X.shape[1], {1: lam}, passes=40)[1]
-    want = _exact_l1(X, y, lam)
-    assert np.allclose(got, want, atol=1e-4)
+def test_l1_fit_meets_its_optimality_conditions(spark):
+    df, X, y = _planted(spark, n=600, p=6, seed=5)
+    for penalty in (1 / len(y), 0.05):
+        beta = fit_l1(df, penalty)
+        Xt = np.hstack([np.ones((len(X), 1)), X])
+        grad = Xt.T @ (y - 1 / (1 + np.exp(-(Xt @ beta)))) / len(y)
+        zero = beta == 0
+        assert np.all(np.abs(grad[zero]) <= penalty * 1.001)
+        assert np.allclose(grad[~zero], penalty * np.sign(beta[~zero]), atol=1e-4)
+        assert beta[0] != 0
+    assert zero.any()
+
+
+def test_fits_that_do_not_settle_raise(spark):
+    df, X, y = _planted(spark, n=200, p=4, seed=6)
+    with pytest.raises(RuntimeError):
+        fit_l1(df, 0.001, max_iter=2)
+    with pytest.raises(RuntimeError):
+        proximal_solve(np.array([[[2.0, 1.9], [1.9, 2.0]]]), np.ones((1, 2)) * [3, -3],
+                       np.zeros((1, 2)), np.ones(1), np.array([0.1]), np.ones(2), max_iter=2)
+
+
+def test_loss_hessians_add_up_over_tasks(spark):
+    df, X, y = _planted(spark, n=300, p=3, seed=7)
+    beta = np.array([0.1, 0.2, -0.1, 0.0])
+    got = loss_hessians(df.repartition(5), {1: beta})[1]
+    Xt = np.hstack([np.ones((len(X), 1)), X])
+    p = _sigmoid(Xt @ beta)
+    assert np.allclose(got, Xt.T @ np.diag(p * (1 - p)) @ Xt)
+
+
+def test_lasso_does_not_depend_on_the_number_of_tasks(spark):
+    df, X, y = _planted(spark, n=400, p=4, seed=8)
+    few, many = (cv_lasso(prepare(df, rows_per_task=r), [1], 4, folds=3, path_length=8)[1]
+                 for r in (1000, 5))
+    assert few["lambda_1se"] == pytest.approx(many["lambda_1se"])
+    assert np.allclose(few["beta_min"], many["beta_min"], atol=1e-6)
 
 
 @pytest.mark.parametrize("query,sql", [(S.holdout_split, Q.HOLDOUT_SPLIT_SQL),
@@ -145,3 +179,46 @@ def test_study_reports_obey_their_laws(spark, sf001):
     scored = S.scored_everyone(spark, sf001)
     assert scored.where((F.col("predicted_prob") >= 0.5) !=
                         (F.col("predicted_boolean") == 1)).count() == 0
+    wide = {(r.trimester, r.trial): r for r in S.study_metrics_wide(spark, sf001).collect()}
+    assert {k: {v: wide[k][v] for v in S.ASSESSED} for k in wide} == cells
+    right = S.test_predictions(spark, sf001).groupBy("trimester", "trial").agg(
+        F.avg((F.col("predicted_boolean") == F.col("actual_boolean").cast("int")).cast("double"))
+        .alias("share"))
+    for r in right.collect():
+        assert cells[r.trimester, r.trial]["PCC"] == pytest.approx(100 * r.share)
+    assert S.study_threshold_sweep(spark, sf001).select("trimester").distinct().count() == 9
+
+
+def test_screening_ablation_has_no_screening_feature(spark, sf001):
+    features = {r.feature for r in S.screening_ablation_coefficients(spark, sf001).collect()}
+    assert features and not features & {"PHQ_Dep", "EPDS_Dep"}
+    assert {r.trial for r in S.screening_ablation_study(spark, sf001).collect()} == {1, 2, 3}
+    assert 0 <= S.screening_ablation_validation(spark, sf001).first()[0] <= 100
+
+
+def test_l1_accuracy_counts_whole_rows(spark, sf001):
+    rows = {r.horizon: r.rows for r in S.train_test_split(spark, sf001).where("part = 'test'").collect()}
+    found = {r.trimester: r.accuracy for r in H.l1_accuracy_by_horizon(spark, sf001).collect()}
+    assert set(found) == set(rows)
+    for horizon, accuracy in found.items():
+        assert accuracy * rows[horizon] == pytest.approx(round(accuracy * rows[horizon]))
+        assert accuracy > 0.5
+
+
+def test_leave_one_out_accuracy_beats_guessing(spark, sf001):
+    labels = H.design_matrix(spark, sf001).groupBy("horizon").agg(F.avg("label").alias("share"))
+    share = {r.horizon: max(r.share, 1 - r.share) for r in labels.collect()}
+    for r in H.approx_loocv_accuracy(spark, sf001).collect():
+        assert share[r.trimester] <= r.LOOCV_PCC <= 1
+
+
+def test_boosted_importances_share_one(spark, sf001):
+    totals = H.boosted_feature_importance(spark, sf001).groupBy("trimester").agg(
+        F.sum("importance").alias("total"), F.min("rank").alias("first")).collect()
+    assert totals and all(r.total == pytest.approx(1) and r.first == 1 for r in totals)
+
+
+def test_category_model_metrics_agree(spark, sf001):
+    m = {r.vari: r.val for r in category_lasso_model(spark, sf001).collect()}
+    assert m["AUC"] == pytest.approx((m["Sensitivity"] + m["Specificity"]) / 2)
+    assert m["TypeIError"] == pytest.approx(1 - m["Specificity"])
