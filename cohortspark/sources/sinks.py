@@ -13,9 +13,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt == "csv":
         # Values are written as they are: spaces at their ends and
         # microseconds stay.
+        instant = "yyyy-MM-dd HH:mm:ss.SSSSSS"
         writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
                        ignoreTrailingWhiteSpace=False,
-                       timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+                       timestampFormat=instant, timestampNTZFormat=instant).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
