@@ -1,8 +1,9 @@
 """Toxicity scores that see through disguised words.
 
-Disguised words (``1d10t``, ``stuuupid``, ``i.d.i.o.t``) are restored first: the
+Disguised words (``1d10t``, ``stuupid``, ``i.d.i.o.t``) are restored first: the
 readings of every character form a lattice, and Viterbi decoding picks the
 path that a character trigram model of the whole corpus finds likeliest.
+Letters spaced out are put together first and broken into the likeliest words.
 
 The restored words are compared with marker words: those whose rate in texts
 labelled toxic is many times that in the others.  The score weighs the markers
@@ -34,7 +35,11 @@ SKIP, SHORTEN = 2.0, 4.0
 # Words of letters, digits and the marks above.
 DISGUISED = delimiter_table(bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) not in READINGS))
 SUSPECT = re.compile(rb"(?i)(?=.*[a-z])(?:.*[0-9@$!+]|.*([a-z])\1\1)", re.S)
-SPACED_LETTERS = 4
+DOUBLED = re.compile(rb"([a-z])\1")
+# Single digits and marks without a letter among them are read as a word from this number on.
+SPACED_MARKS = 4
+# Letters of the longest word looked for among spaced ones; cost, in nats, of a word that is not common.
+LONGEST_WORD, UNCOMMON = 30, 4.0
 # Log-likelihood ratio that a marker needs.
 SURE = 12.0
 
@@ -67,20 +72,21 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=1, keepdims=True)).ravel()
 
 
-def _run(letter: str, n: int) -> list[tuple[str, float]]:
+def _run(letter: str, n: int, shorten: float) -> list[tuple[str, float]]:
     """Readings of a letter written n times: as one letter or two."""
-    return [(letter, SHORTEN if n == 2 else 0.0)] + ([(letter * 2, 0.0)] if n > 1 else [])
+    return [(letter, shorten if n == 2 else 0.0)] + ([(letter * 2, 0.0)] if n > 1 else [])
 
 
-def restored(word: str, model: np.ndarray) -> str:
-    """The likeliest reading of a disguised word."""
+def restored(word: str, model: np.ndarray, shorten: float = SHORTEN) -> str:
+    """The likeliest reading of a disguised word; ``shorten`` is the cost of
+    reading a doubled letter as one."""
     paths = {(0, 0): (0.0, ())}
     for mark, run in groupby(word.lower()):
         n = len(list(run))
         if "a" <= mark <= "z":
-            readings = _run(mark, n)
+            readings = _run(mark, n, shorten)
         elif mark in READINGS:
-            readings = [r for letter in READINGS[mark] for r in _run(letter, n)] + ([("", SKIP)] if not mark.isdigit() else [])
+            readings = [r for letter in READINGS[mark] for r in _run(letter, n, shorten)] + ([("", SKIP)] if not mark.isdigit() else [])
         else:
             readings = [(mark * n, 0.0)]
         after = {}
@@ -102,45 +108,129 @@ def restored(word: str, model: np.ndarray) -> str:
     return "".join(reversed(out))
 
 
+def _odd_doubles(model: np.ndarray) -> np.ndarray:
+    """By the letter before, the letter and the one after: whether a doubled
+    letter is likelier meant as one.  Nothing further away bears on that."""
+    m = model.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    twice = np.arange(SYMBOLS)
+    return m - SHORTEN > m[:, twice, twice][:, :, None] + m[twice, twice][None]
+
+
+class Common(NamedTuple):
+    """Common words as they stand: sorted hashes, and log-probabilities."""
+
+    words: np.ndarray
+    logs: np.ndarray
+
+    def log(self, words: np.ndarray) -> np.ndarray:
+        """The log-probability of each word; minus infinity for others."""
+        if not len(self.words):
+            return np.full(len(words), -np.inf)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.logs[at], -np.inf)
+
+
+NONE_COMMON = Common(np.zeros(0, np.uint64), np.zeros(0))
+
+
+def _word_hashes(texts: list[str]) -> list[np.ndarray]:
+    """Hashes of the words of each text."""
+    out = []
+    for chunk in chunks(pa.array(texts, pa.string())):
+        found = split_words(chunk, DISGUISED)
+        out += np.split(found.hashes, found.firsts[1:-1])
+    return out
+
+
+def broken(letters: str, model: np.ndarray, common: Common) -> list[str]:
+    """The likeliest words that letters without blanks spell: common ones by
+    their probability, others by that of their letters."""
+    codes = [ord(c) - 96 if "a" <= c <= "z" else 27 for c in letters]
+    # Log-probability of the letters from the third on, inside a word.
+    inner = [0.0, 0.0, 0.0]
+    for a, b, c in zip(codes, codes[1:], codes[2:]):
+        inner.append(inner[-1] + float(model[(a * SYMBOLS + b) * SYMBOLS + c]))
+    best = [(0.0, 0)] + [(-np.inf, 0)] * len(letters)
+    for block in range(0, len(letters), 1000):
+        spans = [(s, e) for e in range(block + 1, min(len(letters), block + 1000) + 1) for s in range(max(0, e - LONGEST_WORD), e)]
+        for (s, e), log in zip(spans, common.log(np.concatenate(_word_hashes([letters[s:e] for s, e in spans]))).tolist()):
+            start = [0, 0, *codes[s:min(e, s + 2)]]
+            other = sum(float(model[(a * SYMBOLS + b) * SYMBOLS + c]) for a, b, c in zip(start, start[1:], start[2:]))
+            end = [0, *codes[max(s, e - 2):e]][-2:]
+            other += float(model[(end[0] * SYMBOLS + end[1]) * SYMBOLS]) - UNCOMMON + (inner[e] - inner[s + 2] if e > s + 2 else 0.0)
+            if best[s][0] + max(log, other) > best[e][0]:
+                best[e] = (best[s][0] + max(log, other), s)
+    out, e = [], len(letters)
+    while e:
+        out.append(letters[best[e][1]:e])
+        e = best[e][1]
+    return out[::-1]
+
+
 class Reader:
-    """Splits texts into words and restores the disguised ones."""
+    """Splits texts into words and restores the disguised ones.
+
+    Without a model all words stand for themselves.  So do common words where a
+    doubled letter is all that looks odd.
+    """
 
-    def __init__(self, model: np.ndarray):
-        self.model = model
+    def __init__(self, model: np.ndarray | None, common: Common):
+        self.model, self.common = model, common
+        self.odd = None if model is None else _odd_doubles(model)
         self.cache = WordCache()
         self.meant = np.zeros(0, np.uint64)
 
-    def _hashes(self, words: list[str]) -> np.ndarray:
-        """Hashes of the restored words; 0 for what has no letter left."""
-        out = np.zeros(len(words), np.uint64)
-        for chunk in chunks(pa.array([restored(w, self.model) for w in words], pa.string())):
-            found = split_words(chunk, DISGUISED)
-            has = np.flatnonzero(np.diff(found.firsts))
-            out[chunk.first + has] = found.hashes[found.firsts[has]]
-        return out
+    def _stretched(self, word: bytes) -> bool:
+        """Whether a doubled letter of the word is likelier meant as one."""
+        word = word.lower()
+        for found in DOUBLED.finditer(word):
+            s, e = found.span()
+            if self.odd[_SYMBOL[word[s - 1]] if s else 0, _SYMBOL[word[s]], _SYMBOL[word[e]] if e < len(word) else 0]:
+                return True
+        return False
+
+    def _uncommon(self, words: list[str]) -> np.ndarray:
+        return np.isinf(self.common.log(np.concatenate([np.zeros(0, np.uint64), *_word_hashes(words)])))
 
     def _store(self, words: list[bytes], anew: bool) -> None:
         """Stores what each word means, 0 for itself."""
-        suspects = [i for i, w in enumerate(words) if SUSPECT.match(w)]
         meant = np.zeros(len(words), np.uint64)
-        meant[suspects] = self._hashes([words[i].decode("utf-8", "replace") for i in suspects])
+        if self.model is not None:
+            suspects = [i for i, w in enumerate(words) if SUSPECT.match(w)]
+            doubled = [i for i in set(range(len(words))).difference(suspects) if self._stretched(words[i])]
+            suspects += [i for i, uncommon in zip(doubled, self._uncommon([words[i].decode("utf-8", "replace") for i in doubled])) if uncommon]
+            for i, h in zip(suspects, _word_hashes([restored(words[i].decode("utf-8", "replace"), self.model) for i in suspects])):
+                meant[i] = h[0] if len(h) else 0
         self.meant = meant if anew else np.concatenate([self.meant, meant])
 
+    def _join(self, chunk: Chunk, words: Words, meant: np.ndarray) -> None:
+        """Gives single letters in a row the words that they spell."""
+        single = words.ends - words.starts == 1
+        joined = single[:-1] & single[1:]
+        joined[words.firsts[(words.firsts > 0) & (words.firsts < len(single))] - 1] = False
+        change = np.diff(np.concatenate(([False], joined, [False])).astype(np.int8))
+        runs: dict[str, list[tuple[int, int]]] = {}
+        for s, e in zip(np.flatnonzero(change == 1).tolist(), (np.flatnonzero(change == -1) + 1).tolist()):
+            letters = chunk.data[words.starts[s:e]]
+            if e - s >= SPACED_MARKS or ((letters | 32) >= 97).any():
+                runs.setdefault(letters.tobytes().decode("ascii"), []).append((s, e))
+        for places, found in zip(runs.values(), _word_hashes([self._spelt(run) for run in runs])):
+            for s, e in places if len(found) else ():
+                meant[s:e] = np.resize(found, e - s)
+
+    def _spelt(self, run: str) -> str:
+        """The words that spaced letters spell, with blanks between them."""
+        found = broken(restored(run, self.model, shorten=np.inf), self.model, self.common)
+        return " ".join(restored(w, self.model) if odd else w for w, odd in zip(found, self._uncommon(found)))
+
     def words(self, chunk: Chunk) -> tuple[np.ndarray, Words]:
         """The hash of each word as it is meant, and the words as they stand."""
         words = split_words(chunk, DISGUISED)
+        if self.model is None:
+            return words.hashes, words
         rows = self.cache.rows_of(chunk, words, self._store)
         meant = np.where(self.meant[rows] == 0, words.hashes, self.meant[rows])
-        single = words.ends - words.starts == 1
-        joined = single[:-1] & single[1:] & (words.starts[1:] == words.ends[:-1] + 1)
-        joined[words.firsts[(words.firsts > 0) & (words.firsts < len(single))] - 1] = False
-        change = np.diff(np.concatenate(([False], joined, [False])).astype(np.int8))
-        starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1) + 1
-        long = ends - starts >= SPACED_LETTERS
-        if long.any():
-            runs = [chunk.data[words.starts[s:e]].tobytes().decode("ascii", "replace") for s, e in zip(starts[long], ends[long])]
-            for s, e, h in zip(starts[long], ends[long], self._hashes(runs)):
-                meant[s:e] = h
+        self._join(chunk, words, meant)
         return meant, words
 
 
@@ -164,10 +254,10 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
-def _word_counts(batches, model: np.ndarray):
+def _word_counts(batches, model: np.ndarray | None, common: Common):
     """How many toxic and other texts hold each word; under 0, the number of
     words in either."""
-    reader = Reader(model)
+    reader = Reader(model, common)
     for batch in batches:
         hashes, toxic = [], []
         labels, total = batch.column("toxic").to_numpy() == 1, np.zeros(2, np.int64)
@@ -186,10 +276,12 @@ def _word_counts(batches, model: np.ndarray):
 
 
 class Markers(NamedTuple):
-    """The character model; marker words, sorted by hash, with their weights;
-    the share of markers among the words of toxic texts; the prior."""
+    """The character model; the common words; marker words,
+    sorted by hash, with their weights; the share of markers among the words of
+    toxic texts; the prior."""
 
     model: np.ndarray
+    common: Common
     words: np.ndarray
     weights: np.ndarray
     expected: float
@@ -213,9 +305,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, times
     kin = annotated(texts.join(F.broadcast(known), "doc_id"), _least_shingles, "long", keep=("doc_id", "toxic"))
     known = stored(kin.groupBy("found").agg(F.min_by("row", "row.doc_id").alias("row")).select("row.*"), "toxicity-labels")
     n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    counts = (texts.join(F.broadcast(known), "doc_id").select("text", "toxic").mapInArrow(partial(_word_counts, model=model), "word long, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where(F.col("toxic") >= max(3, n.get(1, 0) / 200)).toArrow())
+    labelled = texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
+
+    def counted(model: np.ndarray | None, common: Common) -> DataFrame:
+        return (labelled.mapInArrow(partial(_word_counts, model=model, common=common), "word long, toxic long, clean long")
+                .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+
+    often = {c: F.col(c) >= max(3, n.get(k, 0) / 200) for k, c in enumerate(("clean", "toxic"))}
+    # Common words are spelt as they are meant, whatever their doubled letters.
+    plain = counted(None, NONE_COMMON).where((often["clean"] | often["toxic"]) & (F.col("word") != 0)).toArrow()
+    held = plain["toxic"].to_numpy() + plain["clean"].to_numpy()
+    order = np.argsort(plain["word"].to_numpy().view(np.uint64))
+    common = Common(plain["word"].to_numpy().view(np.uint64)[order], np.log(held / max(1, held.sum()))[order])
+    counts = counted(model, common).where(often["toxic"]).toArrow()
     word, toxic, clean = (counts[c].to_numpy() for c in ("word", "toxic", "clean"))
     total = {c: counts[c].to_numpy()[word == 0].sum() + 1 for c in ("toxic", "clean")}
     rates = toxic / total["toxic"], (clean + 0.5) / total["clean"]
@@ -226,12 +328,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, times
     order = np.argsort(words)
     weights = np.log(rates[0] / rates[1])[chosen]
     expected = (rates[0] - rates[1])[chosen].sum()
-    return Markers(model, words[order], weights[order], float(expected), float(np.log((n.get(1, 0) + 1) / (n.get(0, 0) + 1))))
+    return Markers(model, common, words[order], weights[order], float(expected), float(np.log((n.get(1, 0) + 1) / (n.get(0, 0) + 1))))
 
 
 def _scores(texts: pa.Array, markers: Markers, readers: list[Reader]) -> pa.Array:
     if not readers:
-        readers.append(Reader(markers.model))
+        readers.append(Reader(markers.model, markers.common))
     out, held = [np.zeros(0)], [np.zeros(0, np.int64)]
     for chunk in chunks(texts):
         text, meant, count = _distinct(readers[0], chunk)

@@ -132,6 +132,18 @@ def test_disguised_words_are_restored(spark, word, plain):
     assert toxicity.restored(word, model) == plain
 
 
+def test_stretched_and_spaced_markers_are_found(spark):
+    # Made up for the test: plain sentences, and insults in every fourth.
+    rng = random.Random(6)
+    nouns, insults = ["river", "garden", "letter", "window", "summer", "market"], ["idiot", "stupid", "loser", "moron"]
+    texts = [" ".join(["you are a", *rng.sample(nouns, 3), "in the", *(rng.sample(insults, 2) if i % 4 == 0 else ["good", "book"])]) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    markers = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    disguised = ["stuupid", "idiott", "mooron", "a l o s e r", "y o u i d i o t", "y o u   i  d  i  o  t", "a good book", "g o o d b o o k"]
+    found = toxicity.toxicity_scores(spark.createDataFrame(list(enumerate(disguised)), "doc_id long, text string"), markers)
+    assert {disguised[r.row.doc_id]: r.markers for r in found.collect()} == dict(zip(disguised, [1] * 6 + [0] * 2))
+
+
 @pytest.mark.parametrize("query, label, modulus, rest", [
     (quality.document_quality, "quality", 5, 0), (toxicity.document_toxicity, "toxic", 3, 1)])
 def test_held_out_accuracy(spark, sf01, query, label, modulus, rest):
