@@ -105,6 +105,28 @@ def test_license_mentions(spark):
                      4: (8, 1, 2, 2, "cc-by-nc", "cc-by-nc,cc-by-nc-sa"), 5: (2, 0, None, None, "", "")}
 
 
+@pytest.fixture(scope="module")
+def license_labels(spark):
+    def labels(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return {texts[r.doc_id]: r.labels for r in licenses.license_mentions(docs).collect()}
+    return labels
+
+
+def test_license_headers_and_identifiers(license_labels):
+    fsf = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Keep this notice."
+    want = {
+        fsf.format("General Public License", 3): "gpl-3", fsf.format("Lesser General Public License", 2.1): "lgpl-2.1", fsf.format("Affero General Public License", 3): "agpl-3",
+        "GNU General Public License version 3": "gpl-3", "version 2 of the GNU General Public License": "gpl-2", "It uses the Mozilla Public License 2.0.": "mpl-2", "See the Apache License 2.0": "apache-2",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        bsd + " License": "bsd-2-clause", bsd + " Neither the name of the holder may be used. License": "bsd-3-clause",
+        "a general public of readers": "", "the artistic side of a license": ""}
+    ids = {"MPL-2.0": "mpl-2", "EPL-2.0": "epl-2", "BSL-1.0": "boost-1", "OFL-1.1": "ofl-1.1", "GPL-2.0-or-later": "gpl-2", "LGPL-2.1-only": "lgpl-2.1", "Artistic-2.0": "artistic-2", "BSD-3-Clause": "bsd-3-clause", "Zlib": "zlib"}
+    want |= {f"SPDX-License-Identifier: {name}": label for name, label in ids.items()}
+    assert license_labels(list(want)) == want
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.integers(-50, 50, (300, 8))
