@@ -184,10 +184,11 @@ unlicense | unencumbered | this is free and unencumbered software released into
 PARTS = {"{fsf}": "(?: as published by the free software foundation)?(?: either)?",
          "{bsd}": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"}
 
+USED = r"(?:licen[sc]ed|released|distributed|published|available|provided|covered)(?: [^ ]+)? (?:under|by)"
 # Forms of mention: the share of certainty, and the pattern around the name.
 FORMS = (
     (1.0, r"spdx licen[sc]e identifier {name}"),
-    (0.95, r"(?:licen[sc]ed|released|distributed|published|available|provided|covered)(?: [^ ]+)? (?:under|by)(?: the)?(?: terms of)?(?: the| an?)? {name}(?: licen[sc]e)?"),
+    (0.95, USED + r"(?: the)?(?: terms of)?(?: the| an?)? {name}(?: licen[sc]e)?"),
     (0.7, r"{name} licen[sc]e"),
 )
 # Names that say "licence" themselves: the plain form needs no other.
@@ -216,3 +217,7 @@ def signature_rules() -> list[Rule]:
             plain = order == len(FORMS) - 1 and COMPLETE.search(name)
             rules.append(Rule(keyword, f" {name}(?: licen[sc]e)?(?= )" if plain else f" {form.format(name=name)}(?= )", order, label))
     return rules
+
+
+# What the matches of all rules hold, but for those that hold USED.
+NEEDED = ("licen", "spdx", "gpl", *sorted({keyword for _, keyword, _ in _entries(TEXTS)}))

@@ -13,11 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm.license_rules import FORMS, signature_rules
+from cohortspark.llm.license_rules import FORMS, NEEDED, USED, Rule, signature_rules
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# A text without any of these mentions no licence.
-MENTIONS = ("licen", "spdx", "released under", "distributed under", "published under", "available under", "provided under", "covered by", "covered under")
 
 
 def _words(text: Column) -> Column:
@@ -79,8 +77,11 @@ def license_mentions(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("base", F.array(*places))
     base = F.filter("base", lambda p: p["found"])
 
-    rules = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in rule._asdict().items())) for rule in signature_rules()))
-    mentioned = reduce(Column.__or__, (F.contains(words, F.lit(m)) for m in MENTIONS))
+    # One literal for each field: one for each field of each rule takes long to plan.
+    fields = {name: F.split(F.lit("\n".join(map(str, values))), "\n") for name, values in zip(Rule._fields, zip(*signature_rules()))}
+    rules = F.arrays_zip(*(values.cast("array<int>" if name == "order" else "array<string>").alias(name) for name, values in fields.items()))
+    # Every rule's matches hold one of these.
+    mentioned = reduce(Column.__or__, (F.contains(words, F.lit(part)) for part in NEEDED), words.rlike(USED))
     tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]))
     rows = rows.withColumn("signatures", F.when(mentioned, _resolved(F.flatten(F.transform(tried, lambda rule: _matches(words, rule))))))
 

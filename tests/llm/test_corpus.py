@@ -127,6 +127,12 @@ def test_license_headers_and_identifiers(license_labels):
     assert license_labels(list(want)) == want
 
 
+def test_license_mentions_in_other_words(license_labels):
+    want = {"released publicly under CC BY-SA 4.0": "cc-by-sa", "distributed freely under GPL v2": "gpl-2", "available now under CC0": "cc0-1", "published by": "",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit"}
+    assert license_labels(list(want)) == want
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.integers(-50, 50, (300, 8))
