@@ -100,7 +100,8 @@ def word_scores(words: list[bytes], codes: np.ndarray, chances: np.ndarray) -> n
 
 
 def _count_words(batches):
-    """Counts of the words of each language in a task's texts."""
+    """Counts of the words of each language in a task's texts; long ones count
+    in parts, as they are scored."""
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         counts: dict[tuple[str, bytes], int] = {}
@@ -109,8 +110,9 @@ def _count_words(batches):
             for i in range(len(chunk.offsets) - 1):
                 own = slice(words.firsts[i], words.firsts[i + 1])
                 for s, e in zip(words.starts[own].tolist(), words.ends[own].tolist()):
-                    key = langs[chunk.first + i], raw[s:e][:PART]
-                    counts[key] = counts.get(key, 0) + 1
+                    for part in range(s, e, PART):
+                        key = langs[chunk.first + i], raw[part:min(e, part + PART)]
+                        counts[key] = counts.get(key, 0) + 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())],
             names=["lang", "word", "n"])

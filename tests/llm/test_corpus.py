@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -182,6 +183,13 @@ def test_held_out_accuracy(spark, sf01, query, label, modulus, rest):
     assert sum(r.predicted == labels[r.doc_id] for r in held) >= 0.93 * len(held)
 
 
+def test_long_words_are_learnt_whole():
+    text = "吾輩は猫である名前はまだ無いどこで生れたかとんと見当がつかぬ" * 3
+    batch = pa.RecordBatch.from_pydict({"text": [text], "lang": ["ja"]})
+    counts = next(language._count_words([batch])).to_pylist()
+    assert sum(len(r["word"]) * r["n"] for r in counts) == len(text.encode())
+
+
 def test_languages_of_held_out_texts(spark, sf01):
     lang = {r.doc_id: r.lang for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).collect()}
     held = [r for r in language.document_languages(spark, sf01).collect() if r.held_out]
