@@ -214,6 +214,8 @@ def signature_rules() -> list[Rule]:
     rules = [Rule(keyword, f" {text}(?= )", 1, label) for label, keyword, text in _entries(TEXTS)]
     for order, (_, form) in enumerate(FORMS):
         for label, keyword, name in _entries(LICENSES):
+            # A blank comes before every name; with it, "mpl" is not found in "example".
+            keyword = f" {keyword}" if name.startswith(keyword) else keyword
             plain = order == len(FORMS) - 1 and COMPLETE.search(name)
             rules.append(Rule(keyword, f" {name}(?: licen[sc]e)?(?= )" if plain else f" {form.format(name=name)}(?= )", order, label))
     return rules
