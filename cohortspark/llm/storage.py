@@ -38,3 +38,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discarded(spark: SparkSession, path: str) -> None:
+    """Deletes a table at a path that ``new_path`` gave in this run and that no
+    later plan reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)

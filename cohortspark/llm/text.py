@@ -22,9 +22,15 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return _LOWER[data]
+
+
 def delimiter_table(delimiters: bytes) -> np.ndarray:
     """Maps each byte to its lower-case form and each delimiter to 0."""
     table = _LOWER.copy()
+    table[0] = 65  # a NUL byte may stand in a word; no lower-case text holds an A
     table[np.frombuffer(delimiters, np.uint8)] = 0
     return table
 
@@ -33,8 +39,6 @@ def delimiter_table(delimiters: bytes) -> np.ndarray:
 ALPHANUMERIC = delimiter_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 # Words between white space.
 SPACED = delimiter_table(b" \t\n\v\f\r")
-# A NUL byte is no white space, so it must not map to 0.
-SPACED[0] = 1
 
 
 class Chunk(NamedTuple):
