@@ -35,8 +35,10 @@ SHARDS = 4
 # needless counts where tens of millions of phrases are frequent.
 SLOTS = 1 << 24
 NEVER = 255
-# Distinct phrases that a task holds before it passes them on.
-HELD = 4_000_000
+# Phrases that a task holds before it counts them and passes the counts on.
+HELD = 8_000_000
+# Phrases that a task remembers to have spelled.
+SPELLED = 1 << 20
 
 BREAKS = b".,;:!?\n\v\f\r"
 SPLIT = delimiter_table(b" \t" + BREAKS)
@@ -65,63 +67,53 @@ def runs_of(batch: pa.RecordBatch) -> Iterator[Run]:
         yield Run(chunk, words, texts, pieces, mixed(words.hashes ^ salts[chunk.first + texts]))
 
 
+def slots_of(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """What the table holds for each key."""
+    return slots[(keys >> np.uint64(2)) & np.uint64(len(slots) - 1)]
+
+
 def phrases_of(run: Run, slots: np.ndarray) -> Iterator[tuple]:
     """For each length, where the phrases start whose parts have reached the
-    least count, their keys, and the scan in which each began to be counted."""
-    keys, mask = run.keys, np.uint64(len(slots) - 1)
-    where, own, begun = np.arange(len(keys)), keys, np.zeros(len(keys), np.int64)
+    least count, their keys, and the scan in which each began to be counted.
+    The lowest two bits of a key hold the length less one."""
+    where, own, begun = np.arange(len(run.keys)), run.keys & ~np.uint64(3), np.zeros(len(run.keys), np.uint8)
     for length in range(1, LONGEST + 1):
-        yield length, where, own, begun
+        yield where, own, begun
         if length < LONGEST:
-            reached = np.full(len(keys) + 1, NEVER, np.uint8)
-            reached[where] = slots[own & mask]
+            reached = np.full(len(run.keys) + 1, NEVER, np.uint8)
+            reached[where] = slots_of(own, slots)
             where = np.flatnonzero((reached[:-1] < NEVER) & (reached[1:] < NEVER))
             where = where[run.pieces[where] == run.pieces[where + length]]
-            begun = np.maximum(reached[where], reached[where + 1]).astype(np.int64) + 1
-            own = keys[where]
+            begun = np.maximum(reached[where], reached[where + 1]) + 1
+            own = run.keys[where]
             for n in range(1, length + 1):
-                own = own * _RADIX + keys[where + n]
-            own = mixed(own + np.uint64(length))
-
-
-def _summed(parts: list[tuple]) -> tuple:
-    """Distinct keys with their counts, lengths and first scans."""
-    keys, counts, lengths, begun = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[:len(keys)]
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts, lengths[order][first], begun[order][first]
+                own = own * _RADIX + run.keys[where + n]
+            own = mixed(own) & ~np.uint64(3) | np.uint64(length)
 
 
 def _count(batches, slots, scan: int, cycle: int) -> Iterator[pa.RecordBatch]:
     """The task's share of the counts of one scan."""
-    def rows(summed) -> pa.RecordBatch:
-        keys, counts, lengths, begun = summed
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(lengths), pa.array(begun)],
-                                          names=["key", "count", "length", "begun"])
+    def counted(held: list) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
 
     held, size = [], 0
     for batch in batches:
         for run in runs_of(batch):
-            for length, _, own, begun in phrases_of(run, slots.value):
-                counted = scan < begun + cycle
-                keys, first, counts = np.unique(own[counted], return_index=True, return_counts=True)
-                held.append((keys, counts, np.full(len(keys), length, np.int8), begun[counted][first].astype(np.int8)))
-                size += len(keys)
+            for _, own, begun in phrases_of(run, slots.value):
+                held.append(own[scan < begun.astype(int) + cycle])
+                size += len(held[-1])
             if size > HELD:
-                held = [_summed(held)]
-                size = len(held[0][0])
-                if size > HELD // 2:
-                    yield rows(held[0])
-                    held, size = [], 0
+                yield counted(held)
+                held, size = [], 0
     if held:
-        yield rows(_summed(held))
+        yield counted(held)
 
 
 def _marked(keys: DataFrame, slots: np.ndarray, scan: int) -> bool:
     """Sets the free slots of the keys to ``scan``; whether there were any.
     Spark turns the keys into bitmaps, so what comes back has a fixed size."""
-    place = F.col("key").bitwiseAND(F.lit(len(slots) - 1)) + 1  # bitmaps count from 1
+    place = F.shiftrightunsigned("key", 2).bitwiseAND(F.lit(len(slots) - 1)) + 1  # bitmaps count from 1
     bitmaps = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = False
     for row in bitmaps.collect():
@@ -133,27 +125,27 @@ def _marked(keys: DataFrame, slots: np.ndarray, scan: int) -> bool:
 
 
 def frequent_keys(shards: list[DataFrame], least: int, slots: np.ndarray) -> DataFrame:
-    """key, length and count of all phrases that occur ``least`` times or more.
+    """key and count of all phrases that occur ``least`` times or more.
     Fills ``slots``, with which ``phrases_of`` finds these phrases again."""
     spark = shards[0].sparkSession
     cycle, scan, last, counts, path = len(shards), 0, -1, None, None
     while scan <= last + cycle:  # a phrase begins after its parts and takes a cycle
         sent = spark.sparkContext.broadcast(slots.copy())
-        found = shards[scan % cycle].mapInArrow(partial(_count, slots=sent, scan=scan, cycle=cycle), "key long, count long, length byte, begun byte")
-        total = F.sum("count").alias("count")
-        counts = (counts.unionByName(found) if counts else found).groupBy("key").agg(total, F.min("length").alias("length"), F.min("begun").alias("begun"))
-        # Rare phrases are forgotten once their cycle is over.
-        counts = counts.where((F.col("count") >= least) | (F.col("begun") + cycle - 1 > scan))
+        found = shards[scan % cycle].mapInArrow(partial(_count, slots=sent, scan=scan, cycle=cycle), "key long, count long")
+        found = found.withColumn("met", F.lit(scan))
+        counts = (counts.unionByName(found) if counts else found).groupBy("key").agg(F.sum("count").alias("count"), F.min("met").alias("met"))
+        # Rare phrases are forgotten a cycle after they were first met.
+        counts = counts.where((F.col("count") >= least) | (F.col("met") + cycle - 1 > scan))
         earlier, path = path, new_path(spark, "phrase-counts")
         counts.write.parquet(path)
         counts = spark.read.schema(counts.schema).parquet(path)
         if earlier:
             discarded(spark, earlier)
         sent.destroy()
-        if _marked(counts.where((F.col("count") >= least) & (F.col("length") < LONGEST)), slots, scan):
+        if _marked(counts.where((F.col("count") >= least) & (F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1)), slots, scan):
             last = scan
         scan += 1
-    return counts.select("key", "length", "count")
+    return counts.where(F.col("count") >= least).select("key", "count")
 
 
 def _spelled(run: Run, where: np.ndarray, length: int) -> pa.Array:
@@ -171,21 +163,21 @@ def _spelled(run: Run, where: np.ndarray, length: int) -> pa.Array:
 
 
 def _name(batches, slots, wanted) -> Iterator[pa.RecordBatch]:
-    """Spells each wanted phrase once for each run of texts in which it is new
-    to the task, and counts the words of each language."""
-    mask, known = np.uint64(len(wanted.value) - 1), np.zeros(0, np.uint64)
+    """Spells the wanted phrases, each at least once, and counts the words of
+    each language."""
+    known = np.zeros(SPELLED, np.uint64)
     for batch in batches:
         langs = batch["lang"]
         for run in runs_of(batch):
             totals = pa.table({"lang": langs.take(pa.array(run.chunk.first + np.arange(len(run.words.firsts) - 1))), "words": np.diff(run.words.firsts)})
             totals = totals.group_by("lang").aggregate([("words", "sum")])
             columns = [(totals["lang"].combine_chunks(), pa.nulls(len(totals), pa.int64()), pa.nulls(len(totals), pa.large_string()), totals["words_sum"].combine_chunks())]
-            for length, where, own, _ in phrases_of(run, slots.value):
-                at = np.flatnonzero(wanted.value[own & mask] < NEVER)
-                keys, first = np.unique(own[at], return_index=True)
-                new = ~np.isin(keys, known, assume_unique=True)
-                keys, where = keys[new], where[at[first[new]]]
-                known = keys if len(known) > HELD else np.concatenate([known, keys])
+            for length, (where, own, _) in enumerate(phrases_of(run, slots.value), 1):
+                place = (own >> np.uint64(2)) & np.uint64(SPELLED - 1)
+                new = np.flatnonzero((known[place] != own) & (slots_of(own, wanted.value) < NEVER))
+                keys, first = np.unique(own[new], return_index=True)
+                where = where[new[first]]
+                known[place[new]] = own[new]
                 columns.append((langs.take(pa.array(run.chunk.first + run.texts[where])), pa.array(keys.view(np.int64)), _spelled(run, where, length), pa.nulls(len(keys), pa.int64())))
             for column in columns:
                 yield pa.RecordBatch.from_arrays([column[0], column[1], column[2].cast(pa.string()), column[3].cast(pa.int64())], names=["lang", "key", "phrase", "words"])
@@ -202,8 +194,7 @@ def dealt(texts: DataFrame, shards: int) -> list[DataFrame]:
 
 def counted_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """Every word and phrase of up to four words that occurs ``least`` times or
-    more in a language: lang, phrase, length, count, and n, all words of that
-    language.
+    more in a language: lang, phrase, count, and n, all words of that language.
 
     A to Z count as lower case.  No phrase spans punctuation or a line break.
     Overlapping occurrences and repeated rows all count.  A null text is empty, a
@@ -226,7 +217,7 @@ def counted_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, slot
     names.write.parquet(path)
     names = docs.sparkSession.read.schema(names.schema).parquet(path)
     totals = names.where(F.col("key").isNull()).select("lang", "n")  # a row for each language
-    return frequent.join(names.drop("n"), "key").join(totals, "lang").select("lang", "phrase", "length", "count", "n")
+    return frequent.join(names.drop("n"), "key").join(totals, "lang").select("lang", "phrase", "count", "n")
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
@@ -243,7 +234,7 @@ def collocations(counted: DataFrame, most: int = 2000, scale: int = 2_000_000, s
     longer one around it has at least ``share`` percent of its count.  Equal
     scores are ordered by count, then by phrase.
     """
-    counted = counted.withColumn("words", F.split("phrase", " "))
+    counted = counted.withColumn("words", F.split("phrase", " ")).withColumn("length", F.size("words"))
     longer = counted.where("length > 1")
     parts = counted.select("lang", "phrase", "count")
 
