@@ -7,11 +7,11 @@ count, the longer one is counted too, from the next scan on and for exactly one
 cycle, so short and long phrases are counted in the same scans.
 
 Which phrases have reached the least count is told to the tasks by a table of
-fixed size: a phrase's hash picks a slot, which holds the scan after which a
-phrase of that slot first did.  A slot never changes once it is set, so every
-phrase has one starting scan, and its count over the cycle is exact.  Phrases
-that share a slot by chance are counted needlessly, never wrongly.  Phrases are
-told apart by 64-bit hashes.
+fixed size: a phrase's hash picks three slots, each of which holds the scan after
+which a phrase of that slot first did.  A slot never changes once it is set, so
+every phrase has one starting scan, and its count over the cycle is exact.
+Phrases that share all slots with others by chance are counted needlessly, never
+wrongly.  Phrases are told apart by 62-bit hashes.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ SHARDS = 4
 # needless counts where tens of millions of phrases are frequent.
 SLOTS = 1 << 24
 NEVER = 255
+# The bits of a key from which each of its slots is taken.
+SHIFTS = (2, 21, 40)
 # Phrases that a task holds before it counts them and passes the counts on.
 HELD = 8_000_000
 # Phrases that a task remembers to have spelled.
@@ -67,9 +69,14 @@ def runs_of(batch: pa.RecordBatch) -> Iterator[Run]:
         yield Run(chunk, words, texts, pieces, mixed(words.hashes ^ salts[chunk.first + texts]))
 
 
-def slots_of(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """What the table holds for each key."""
-    return slots[(keys >> np.uint64(2)) & np.uint64(len(slots) - 1)]
+def reached_by(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The scan by which all slots of a key were set."""
+    mask = np.uint64(len(slots) - 1)
+    found = slots[(keys >> np.uint64(SHIFTS[0])) & mask]
+    for shift in SHIFTS[1:]:
+        at = np.flatnonzero(found < NEVER)
+        found[at] = np.maximum(found[at], slots[(keys[at] >> np.uint64(shift)) & mask])
+    return found
 
 
 def phrases_of(run: Run, slots: np.ndarray) -> Iterator[tuple]:
@@ -81,7 +88,7 @@ def phrases_of(run: Run, slots: np.ndarray) -> Iterator[tuple]:
         yield where, own, begun
         if length < LONGEST:
             reached = np.full(len(run.keys) + 1, NEVER, np.uint8)
-            reached[where] = slots_of(own, slots)
+            reached[where] = reached_by(own, slots)
             where = np.flatnonzero((reached[:-1] < NEVER) & (reached[1:] < NEVER))
             where = where[run.pieces[where] == run.pieces[where + length]]
             begun = np.maximum(reached[where], reached[where + 1]) + 1
@@ -113,8 +120,9 @@ def _count(batches, slots, scan: int, cycle: int) -> Iterator[pa.RecordBatch]:
 def _marked(keys: DataFrame, slots: np.ndarray, scan: int) -> bool:
     """Sets the free slots of the keys to ``scan``; whether there were any.
     Spark turns the keys into bitmaps, so what comes back has a fixed size."""
-    place = F.shiftrightunsigned("key", 2).bitwiseAND(F.lit(len(slots) - 1)) + 1  # bitmaps count from 1
-    bitmaps = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    places = F.array(*[F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(len(slots) - 1)) for shift in SHIFTS])
+    place = F.col("place") + 1  # bitmaps count from 1
+    bitmaps = keys.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = False
     for row in bitmaps.collect():
         at = (row.bucket - 1) * 32768 + np.flatnonzero(np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little"))
@@ -174,7 +182,7 @@ def _name(batches, slots, wanted) -> Iterator[pa.RecordBatch]:
             columns = [(totals["lang"].combine_chunks(), pa.nulls(len(totals), pa.int64()), pa.nulls(len(totals), pa.large_string()), totals["words_sum"].combine_chunks())]
             for length, (where, own, _) in enumerate(phrases_of(run, slots.value), 1):
                 place = (own >> np.uint64(2)) & np.uint64(SPELLED - 1)
-                new = np.flatnonzero((known[place] != own) & (slots_of(own, wanted.value) < NEVER))
+                new = np.flatnonzero((known[place] != own) & (reached_by(own, wanted.value) < NEVER))
                 keys, first = np.unique(own[new], return_index=True)
                 where = where[new[first]]
                 known[place[new]] = own[new]
