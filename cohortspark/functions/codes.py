@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import Column
@@ -81,22 +82,9 @@ def shorten_label(column, n: int = 40) -> Column:
     return F.regexp_replace(F.substring(_col(column), 1, n), r"^\s+|\s+$", "")
 
 
-def clean_names(names, lower: bool = False):
-    """Safe identifiers: runs of punctuation and spaces become one ``_``;
-    a leading digit gets an ``x`` prefix; case-insensitive collisions get
-    ``_2``, ``_3``... suffixes."""
-    out, seen = [], {}
-    for name in names:
-        clean = re.sub(r"[^0-9A-Za-z]+", "_", name).strip("_") or "x"
-        if clean[0].isdigit():
-            clean = "x" + clean
-        if lower:
-            clean = clean.lower()
-        key = clean.lower()
-        if key in seen:
-            seen[key] += 1
-            clean = f"{clean}_{seen[key]}"
-        else:
-            seen[key] = 1
-        out.append(clean)
-    return out
+def column_name(label: str) -> str:
+    """A column name for a label: its letters and digits in lower case, cut to
+    40 characters, and 12 digits of its MD5 digest.  The name depends on the label
+    alone, and labels that differ only in case or signs have different ones."""
+    words = re.sub(r"[^0-9a-z]+", "_", label.lower())[:40].strip("_")
+    return f"c_{words}_{hashlib.md5(label.encode()).hexdigest()[:12]}"

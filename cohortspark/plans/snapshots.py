@@ -25,6 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import new_folder
 from ..sources.sinks import write_snapshots, write_table
 from ..spec import (DEFAULT_SPEC, DEPRESSION_CONCEPT, FIRST_POSTNATAL_PERIOD, SLEEP_CONCEPT,
                     StudySpec)
@@ -108,8 +109,69 @@ def patient_join_counts(features: DataFrame, wide: DataFrame) -> DataFrame:
             .groupBy("horizon").agg(F.sum(F.col("a") * F.col("b")).alias("rows")))
 
 
+def feature_episodes(long: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Every horizon's feature episodes with concept counts and prior flags,
+    whether or not they have a label."""
+    features = horizon_features(code_windows(rename_concepts(long), with_attributes=True), spec)
+    return features.select(
+        "horizon", *K, *spec.features, "PostnatalSleep",
+        *[F.coalesce(F.col(first) < F.col("episode_id"), F.lit(False)).alias(prior)
+          for first, prior in (("FirstDepressionInd", "PriorDepressionInd"),
+                               ("FirstAbortedInd", "PriorAbortiveOutcome"))])
+
+
+def write_study_tables(long: DataFrame, out: str, spec: StudySpec = DEFAULT_SPEC) -> dict:
+    """Stores the long table, the labelled episodes and each horizon's feature
+    episodes, replacing earlier ones; the last two are built from the first as
+    stored.  Returns the stored tables."""
+    read = long.sparkSession.read
+    long = read.parquet(write_table(long, os.path.join(out, "long")))
+    return {"long": long,
+            "episodes": read.parquet(write_table(build_wide(long, spec), os.path.join(out, "episodes"))),
+            "snapshots": read.parquet(write_snapshots(feature_episodes(long, spec),
+                                                      os.path.join(out, "snapshots")))}
+
+
+def patient_pairs(features: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per horizon and patient, how many pairs its feature episodes and labelled
+    episodes form, counted from both sides without forming them."""
+    own = features.join(labelled.select(*K, F.lit(1).alias("own")), K, "left")
+    sides = own.groupBy(F.col("horizon").cast("int").alias("horizon"), "patient_id").agg(
+        F.count(F.lit(1)).alias("feature_episodes"), F.count("own").alias("own_pairs"))
+    labels = labelled.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("labelled_episodes"), F.count_if(F.col("Depression") > 0).alias("positive"))
+    a, b = F.col("feature_episodes"), F.col("labelled_episodes")
+    return sides.join(labels, "patient_id").select(
+        "horizon", "patient_id", a, b, (a * b).alias("pairs"), "own_pairs",
+        (a * F.col("positive")).alias("positive_pairs"))
+
+
+def stored_counts(tables: dict, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows, patients and episodes of each stored table; for the snapshots, whose
+    rows are the pairs of ``patient_pairs``, at each horizon."""
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_distinct("patient_id").alias("patients"),
+              F.count_distinct(*K).alias("episodes")]
+    whole = [tables[name].agg(*counts).select(F.lit(name).alias("dataset"), F.lit(None).cast("int").alias("horizon"), "*")
+             for name in ("long", "episodes")]
+    pairs = patient_pairs(tables["snapshots"], tables["episodes"]).groupBy("horizon").agg(
+        F.sum("pairs").alias("rows"), F.count(F.lit(1)).alias("patients"), F.sum("feature_episodes").alias("episodes"))
+    horizons = pairs.sparkSession.createDataFrame([(h,) for h in spec.horizons], "horizon int")
+    parts = horizons.join(pairs, "horizon", "left").select(
+        F.lit("snapshots").alias("dataset"), "horizon",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "patients", "episodes")])
+    return whole[0].unionByName(whole[1]).unionByName(parts)
+
+
 # ---------------------------------------------------------------- queries
 
+def trimester_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Stores each horizon's feature episodes and the labelled episodes in a new
+    folder of the session's checkpoint directory, and shows per patient how many
+    pairs they form and how many of those carry a positive label."""
+    tables = write_study_tables(Inputs(spark, base).long(), new_folder(spark, "snapshots"))
+    return patient_pairs(tables["snapshots"], tables["episodes"])
+
+
 def snapshots_by_episode(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots at horizons 0..8 with labels joined on the episode key."""
     return build_snapshots(Inputs(spark, base).long())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins
@@ -45,3 +47,11 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback
     return None
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    root = checkpoint_dir(spark)
+    if not root:
+        raise ValueError("spark.checkpoint.dir must name a shared folder")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

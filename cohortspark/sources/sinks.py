@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Writes ``df`` to ``path``, replacing any earlier table there."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", null: str = "") -> str:
+    """Writes ``df`` to ``path``, replacing any earlier table there.  ``null`` is
+    the text that stands for null in a CSV."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         # Values are written as they are: spaces at their ends and
         # microseconds stay.
         instant = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-        writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+        writer.options(header=True, escape='"', quoteAll=True, nullValue=null,
+                       ignoreLeadingWhiteSpace=False,
                        ignoreTrailingWhiteSpace=False,
                        timestampFormat=instant, timestampNTZFormat=instant).csv(path)
     else:

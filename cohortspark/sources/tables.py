@@ -4,7 +4,8 @@ Inputs are read with a declared schema, never inferred, so a code such as
 ``00123`` stays a string.  Null tokens differ by table: the packed extract
 and the value sets treat ``""`` and ``"NULL"`` as null, while demographics,
 deliveries and crosswalks keep ``"NULL"`` as a real label (it is a join key
-of both crosswalks).
+of both crosswalks).  As CSV, where every null is written as some text, only
+``"NA"`` is null in those.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ SCHEMAS = {
 # Tables whose text columns treat "" and "NULL" as null.
 BLANK_NULL_TABLES = ("trimester_rows", "value_sets")
 BLANK_TOKENS = ("", "NULL")
+# What stands for null in the CSV files of all other tables.
+CSV_TOKENS = ("NA",)
 
 
 def null_tokens(column: Column | str, tokens=BLANK_TOKENS) -> Column:
@@ -87,7 +90,7 @@ def read_table(spark: SparkSession, base: str, name: str, columns=None,
     """
     if fmt == "csv":
         df = read_csv(spark, table_path(base, name, fmt), SCHEMAS[name],
-                      BLANK_TOKENS if tokens and name in BLANK_NULL_TABLES else ())
+                      BLANK_TOKENS if name in BLANK_NULL_TABLES else CSV_TOKENS)
         return df if columns is None else df.select(*columns)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
     if columns is not None:
@@ -99,16 +102,14 @@ def read_table(spark: SparkSession, base: str, name: str, columns=None,
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              tokens=BLANK_TOKENS) -> DataFrame:
-    """Reads a CSV with a header as text, applies the file's null tokens and
-    casts each column to the declared type (bad values become null)."""
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    """Reads a CSV with a header as text, makes the file's null tokens null and
+    casts each column to the declared type (bad values become null).
+
+    Quoted text may hold commas, line breaks and doubled quotes, and keeps its
+    outer spaces.  An empty field is empty text unless ``tokens`` has it."""
+    raw = (spark.read.options(header=True, quote='"', escape='"', multiLine=True)
            .csv(path, schema=T.StructType([T.StructField(f.name, S) for f in schema.fields])))
-    cols = []
-    for f in schema.fields:
-        c = null_tokens(f.name, tokens) if tokens else F.col(f.name)
-        if not isinstance(f.dataType, T.StringType):
-            c = F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})") if not tokens \
-                else F.when(~F.col(f.name).isin(*tokens),
-                            F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})"))
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    # The reader gives null for an empty field and for no other.
+    filled = raw.select([F.coalesce(f"`{f.name}`", F.lit("")).alias(f.name) for f in schema.fields])
+    return filled.select([null_tokens(f.name, tokens).try_cast(f.dataType).alias(f.name)
+                          for f in schema.fields])

@@ -121,3 +121,14 @@ def test_snapshot_row_counts(spark, golden):
     episode = [1, 3, 3, 4, 2, 3, 4, 4, 4]
     assert [got[(h, "patient")] for h in range(9)] == patient
     assert [got[(h, "episode")] for h in range(9)] == episode
+
+
+def test_pairs_per_patient(spark, golden):
+    got = {(r.horizon, r.patient_id): tuple(r)[2:] for r in S.trimester_snapshots(spark, golden).collect()}
+    # Feature episodes, labelled episodes, all pairs, own pairs, positive pairs.
+    assert got[(3, 2)] == (2, 2, 4, 2, 2)
+    counts = {(r.horizon, r.label_join): r.rows for r in S.snapshot_row_counts(spark, golden).collect()}
+    for h in range(9):
+        own = [v for k, v in got.items() if k[0] == h]
+        assert sum(v[2] for v in own) == counts[(h, "patient")]
+        assert sum(v[3] for v in own) == counts[(h, "episode")]

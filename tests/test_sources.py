@@ -1,14 +1,15 @@
 """Inputs as CSV, stored snapshots and the version of input files."""
 
 import os
+import re
 import shutil
 
 from pyspark.sql import functions as F
 
 from cohortspark.plans import long, snapshots, study
-from cohortspark.plans.categories import wide_form
+from cohortspark.plans.categories import wide_form, write_wide_forms
 from cohortspark.sources.sinks import read_snapshots, write_table
-from cohortspark.sources.tables import files_version
+from cohortspark.sources.tables import BLANK_NULL_TABLES, SCHEMAS, files_version, read_table
 from cohortspark.spec import DEFAULT_SPEC
 
 
@@ -19,7 +20,7 @@ def _same_rows(a, b):
 def test_long_table_from_csv_equals_parquet(spark, sf001, tmp_path):
     for name in study.STUDY_TABLES:
         write_table(spark.read.parquet(os.path.join(sf001, f"{name}.parquet")),
-                    str(tmp_path / f"{name}.csv"), "csv")
+                    str(tmp_path / f"{name}.csv"), "csv", null="NULL" if name in BLANK_NULL_TABLES else "NA")
     from_csv = long.Inputs(spark, str(tmp_path), "csv").long()
     assert from_csv.count() > 0
     assert _same_rows(from_csv, long.long_table(spark, sf001))
@@ -46,9 +47,39 @@ def test_files_version_follows_the_files(spark, sf001, tmp_path):
     assert files_version(spark, str(tmp_path), names) != before
 
 
-def test_stored_category_columns_have_safe_names(spark):
-    cells = spark.createDataFrame([(1, 1, "Heart; other", 2), (1, 2, "Heart - other", 3)],
+def test_stored_category_columns(spark, tmp_path):
+    # Labels that differ in case or signs only, or read like a key column.
+    labels = ["a b", "a-b", "A b", "a b 2", "a_b_2", "patient id", "7", "é", " a b"]
+    cells = spark.createDataFrame([(1, n % 3, label, 20 * n + 20) for n, label in enumerate(labels)] + [(1, None, "7", 1)],
                                   "patient_id long, episode_id int, CCSR_cat string, n long")
-    wide = wide_form(cells, ["Heart - other", "Heart; other"])
-    assert wide.columns[2:] == ["Heart_other", "Heart_other_2"]
-    assert sorted(map(tuple, wide.collect())) == [(1, 1, 0, 2), (1, 2, 3, 0)]
+    whole, pruned, columns = write_wide_forms(cells, str(tmp_path))
+    held = {r.CCSR_cat: r for r in columns.collect()}
+    assert held.keys() == set(labels)
+    names = [r.column_name for r in held.values()]
+    assert len({n.lower() for n in names} | {"patient_id", "episode_id"}) == len(labels) + 2
+    assert all(re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", n) for n in names)
+    assert (held["7"].episodes, held["7"].total, held["a b"].kept, held["a b 2"].kept) == (2, 141, False, True)
+    stored, kept = spark.read.parquet(whole), spark.read.parquet(pruned)
+    assert stored.count() == kept.count() == 4
+    assert set(kept.columns) == {"patient_id", "episode_id"} | {r.column_name for r in held.values() if r.kept}
+    # The name does not depend on the other categories.
+    assert wide_form(cells, ["a-b"]).columns[2] == held["a-b"].column_name
+
+
+def test_csv_keeps_all_kinds_of_text(spark, tmp_path):
+    texts = ["a, b", 'say "so"', "two\nlines", "cr\r\nlf", "é", "  outer ", "", "NULL", "NA", None, "back\\slash"]
+    demographics = spark.createDataFrame([(n, text, text, "x") for n, text in enumerate(texts)], SCHEMAS["demographics"])
+    write_table(demographics, str(tmp_path / "demographics.csv"), "csv", null="NA")
+    found = {r[0]: r.p_race for r in read_table(spark, str(tmp_path), "demographics", fmt="csv").collect()}
+    assert found == {n: None if text == "NA" else text for n, text in enumerate(texts)}
+
+    concepts = spark.createDataFrame([(text or "v", "CPT", f"{n:05}", text) for n, text in enumerate(texts)], SCHEMAS["value_sets"])
+    write_table(concepts, str(tmp_path / "value_sets.csv"), "csv", null="NULL")
+    found = {r.code: r.description for r in read_table(spark, str(tmp_path), "value_sets", fmt="csv").collect()}
+    assert found == {f"{n:05}": None if text in ("", "NULL") else text for n, text in enumerate(texts)}
+
+
+def test_csv_with_empty_fields_and_bad_numbers(spark, tmp_path):
+    (tmp_path / "demographics.csv").write_text('id,m,r,e\n1,,NA,""\nx,"a\nb",NULL,c\n')
+    rows = [tuple(r) for r in read_table(spark, str(tmp_path), "demographics", fmt="csv").collect()]
+    assert rows == [(1, "", None, ""), (None, "a\nb", "NULL", "c")]
