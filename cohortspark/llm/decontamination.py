@@ -183,7 +183,7 @@ def _mark(batches, items: list[Item], window: int, cut: bool):
                 hits.append(np.flatnonzero(own))
                 if cut and len(hits[-1]):
                     texts[row] = _without(chunk, i, words, hits[-1])
-                names.append(sorted(found.get(i, set()) | set(named[row].as_py() or ())))
+                names.append(sorted((found.get(i, set()) | set(named[row].as_py() or ())) - {None}))
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(texts, pa.string()) if cut else texts, pa.array(sizes, pa.int64()), list_array(hits, pa.int32()),
              pa.array(names, pa.list_(pa.string()))], names=["row", "text", "n_words", "hits", "items"])
@@ -206,9 +206,9 @@ def marked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tu
 
     Words are runs of digits, letters and characters beyond ASCII; A to Z
     count as a to z.  Null and empty texts have no words.  Items without words
-    or id are never found.  With ``cut``, text comes without the words hit.
+    are never found; those without id are, but not named.  With ``cut``, text comes without the words hit.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-size // ITEM_CHARS) or 1
     rows = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("string").alias("text"),

@@ -19,16 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm.rows import annotated, sample_of, struct_array
+from cohortspark.llm.rows import annotated, struct_array
 from cohortspark.llm.storage import stored
 from cohortspark.llm.text import chunks, delimiter_table, split_words
 from cohortspark.llm.word_cache import WordCache
+from cohortspark.operators.joins import small_side
 
-FIT_ROWS = 10_000
+# Texts of each language that the fit learns from.
+FIT_ROWS = 2_500
 VOCABULARY = "piece_bpe_32k.model"
-# Bytes of the longest piece used; longer words are scored in parts of 48.
-LONGEST, PART = 9, 48
-# Scales probabilities by this much a byte, so that long words don't vanish.
+# Bytes in which the fit counts long words; scores take words whole.
+PART = 96
+# Bytes after which a word's sums are scaled anew, so that they don't vanish.
+SCALED = 32
+# Scales probabilities by this much a byte.
 LIFT = 24.0
 # Words of letters; A to Z in lower case.
 LETTERS = delimiter_table(bytes(c for c in range(128) if not chr(c).isalpha()))
@@ -45,39 +49,43 @@ def _codes(pieces: list[bytes]) -> np.ndarray:
     return np.array(out, np.uint64)
 
 
-def vocabulary_codes(path: str | None = None) -> np.ndarray:
-    """Sorted codes of the pieces.  A blank marks the start of a word."""
+def vocabulary_codes(path: str | None = None) -> tuple[np.ndarray, int]:
+    """Sorted codes of the pieces, and the bytes of the longest one.  A blank
+    marks the start of a word."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     pieces = {model.id_to_piece(i).replace("▁", " ").lower().encode() for i in range(model.get_piece_size()) if not model.is_control(i) and not model.is_byte(i)}
-    return np.unique(_codes([*(p for p in pieces if 1 < len(p) <= LONGEST), *(bytes([b]) for b in range(256))]))
+    return np.unique(_codes([*(p for p in pieces if len(p) > 1), *(bytes([b]) for b in range(256))])), max(map(len, pieces))
 
 
 class PieceModel(NamedTuple):
-    """Languages, sorted codes of the pieces, and each piece's probability by
-    language, with a last row of zeros for what is no piece."""
+    """Languages, sorted codes of the pieces, the bytes of the longest, and each
+    piece's probability by language, with a last row of zeros for what is no
+    piece."""
 
     languages: list[str]
     codes: np.ndarray
+    longest: int
     chances: np.ndarray
     priors: np.ndarray
 
 
-def _lattices(words: list[bytes], codes: np.ndarray):
-    """For the words of each length: their places in the list, and the piece
-    (or len(codes)) that starts at each byte with each number of bytes."""
+def _lattices(words: list[bytes], codes: np.ndarray, longest: int):
+    """For the words of each length: their places in the list, their bytes, and
+    the piece (or len(codes)) that starts at each byte with each number of bytes.
+    Words come with the blank that marks their start."""
     sizes = np.array([len(w) for w in words])
     for size in np.unique(sizes).tolist():
         chosen = np.flatnonzero(sizes == size)
-        letters = np.frombuffer(b"".join([b" " + words[i] for i in chosen]), np.uint8).reshape(len(chosen), size + 1).T
+        letters = np.frombuffer(b"".join([words[i] for i in chosen]), np.uint8).reshape(len(chosen), size).T
         letters = np.where((letters >= 65) & (letters < 91), letters + 32, letters).astype(np.uint64) + np.uint64(1)
         pieces, code = [], np.zeros_like(letters)
-        for n in range(1, min(LONGEST, size + 1) + 1):
-            code = code[:size + 2 - n] * _RADIX + letters[n - 1:]
+        for n in range(1, min(longest, size) + 1):
+            code = code[:size + 1 - n] * _RADIX + letters[n - 1:]
             at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
             pieces.append(np.where(codes[at] == code, at, len(codes)))
-        yield chosen, size + 1, pieces
+        yield chosen, size, pieces
 
 
 def _forward(size: int, pieces: list[np.ndarray], chances: np.ndarray) -> list[np.ndarray]:
@@ -85,23 +93,34 @@ def _forward(size: int, pieces: list[np.ndarray], chances: np.ndarray) -> list[n
     languages) for each."""
     sums = [np.ones((pieces[0].shape[1], chances.shape[1]))]
     for end in range(1, size + 1):
-        sums.append(sum(sums[end - n] * chances[pieces[n - 1][end - n]] * LIFT ** n for n in range(1, min(end, LONGEST) + 1)))
+        sums.append(sum(sums[end - n] * chances[pieces[n - 1][end - n]] * LIFT ** n for n in range(1, min(end, len(pieces)) + 1)))
     return sums
 
 
-def word_scores(words: list[bytes], codes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def _forward_log(size: int, pieces: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed probability of all segmentations, for words of
+    any length: only the sums that longer pieces still need are kept."""
+    sums, logs = [np.ones((pieces[0].shape[1], chances.shape[1]))], 0.0
+    for end in range(1, size + 1):
+        sums.append(sum(sums[-n] * chances[pieces[n - 1][end - n]] * LIFT ** n for n in range(1, len(sums) + 1)))
+        sums = sums[-len(pieces):]
+        if end % SCALED == 0:
+            scale = sums[-1]
+            sums, logs = [s / scale for s in sums], logs + np.log(scale)
+    return logs + np.log(sums[-1])
+
+
+def word_scores(words: list[bytes], model: PieceModel) -> np.ndarray:
     """Log-probability of each word by language, up to a constant for each."""
-    parts = [(i, w[k:k + PART]) for i, w in enumerate(words) for k in range(0, len(w), PART)]
-    out = np.zeros((len(words), chances.shape[1]))
-    owner = np.array([i for i, _ in parts], np.int64)
-    for chosen, size, pieces in _lattices([w for _, w in parts], codes) if parts else ():
-        np.add.at(out, owner[chosen], np.log(_forward(size, pieces, chances)[-1]))
+    out = np.zeros((len(words), model.chances.shape[1]))
+    for chosen, size, pieces in _lattices([b" " + w for w in words], model.codes, model.longest):
+        out[chosen] = _forward_log(size, pieces, model.chances)
     return out
 
 
 def _count_words(batches):
-    """Counts of the words of each language in a task's texts; long ones count
-    in parts, as they are scored."""
+    """Counts of the words of each language in a task's texts, with the blank
+    that marks their start; long ones count in parts."""
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         counts: dict[tuple[str, bytes], int] = {}
@@ -111,23 +130,23 @@ def _count_words(batches):
                 own = slice(words.firsts[i], words.firsts[i + 1])
                 for s, e in zip(words.starts[own].tolist(), words.ends[own].tolist()):
                     for part in range(s, e, PART):
-                        key = langs[chunk.first + i], raw[part:min(e, part + PART)]
+                        key = langs[chunk.first + i], b" " * (part == s) + raw[part:min(e, part + PART)]
                         counts[key] = counts.get(key, 0) + 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())],
             names=["lang", "word", "n"])
 
 
-def _expected_uses(words: list[bytes], n: np.ndarray, codes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def _expected_uses(words: list[bytes], n: np.ndarray, codes: np.ndarray, longest: int, chances: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in all segmentations of words that occur
     ``n`` times each."""
     used, weights = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for chosen, size, pieces in _lattices(words, codes):
+    for chosen, size, pieces in _lattices(words, codes, longest):
         before = _forward(size, pieces, chances)
         after = [None] * size + [(n[chosen] / before[-1][:, 0])[:, None]]
         for start in reversed(range(size)):
             after[start] = 0
-            for m in range(1, min(size - start, LONGEST) + 1):
+            for m in range(1, min(size - start, len(pieces)) + 1):
                 piece = pieces[m - 1][start]
                 reach = chances[piece] * LIFT**m * after[start + m]
                 after[start] = after[start] + reach
@@ -148,7 +167,7 @@ def _expected(batches, model: PieceModel):
         lang = np.array([number[x] for x in table["lang"].to_pylist()], np.int64)
         for k in np.unique(lang):
             own = np.flatnonzero(lang == k)
-            total[:, k] += _expected_uses([words[i] for i in own], n[own], model.codes, model.chances[:, k:k + 1])
+            total[:, k] += _expected_uses([words[i] for i in own], n[own], model.codes, model.longest, model.chances[:, k:k + 1])
 
     held = []
     for batch in batches:
@@ -163,21 +182,22 @@ def _expected(batches, model: PieceModel):
 
 
 def fit_languages(docs: DataFrame, vocabulary: str | None = None, most: int = FIT_ROWS, rounds: int = 3) -> PieceModel:
-    """Learns the languages of ``docs`` (text, lang) from rows with both; of
-    more than ``most`` rows, a repeatable sample of that size."""
-    known = sample_of(docs.where("lang is not null and text is not null"), most, "doc_id")
+    """Learns the languages of ``docs`` (text, lang) from rows with both; of a
+    language with more than ``most`` rows, a repeatable sample of that size.
+    Without such rows there is no language to predict."""
+    known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    shares = known.groupBy("lang").agg((F.lit(most * (1 << 30)) / F.count("*")).alias("share"))
+    known = known.join(small_side(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share"))
     words = stored(known.select("text", F.col("lang").cast("string").alias("lang"))
                    .mapInArrow(_count_words, "lang string, word binary, n long")
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     sizes = sorted((r.lang, r.n) for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect())
-    if not sizes:
-        raise ValueError("no text has a language")
     words = words.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    codes = vocabulary_codes(vocabulary)
+    codes, longest = vocabulary_codes(vocabulary)
     chances = np.full((len(codes) + 1, len(sizes)), 1 / len(codes))
     chances[-1] = 0
-    model = PieceModel([lang for lang, _ in sizes], codes, chances, np.log([n / sum(n for _, n in sizes) for _, n in sizes]))
-    for _ in range(rounds):
+    model = PieceModel([lang for lang, _ in sizes], codes, longest, chances, np.log([n / sum(n for _, n in sizes) for _, n in sizes]))
+    for _ in range(rounds if sizes else 0):
         counts = np.full_like(chances, 0.01)
         found = (words.mapInArrow(partial(_expected, model=model), "piece long, lang long, n double")
                  .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow())
@@ -192,7 +212,7 @@ class _Scorer:
         self.model, self.cache, self.logs = model, WordCache(), np.zeros((0, len(model.languages)), np.float32)
 
     def _store(self, words: list[bytes], anew: bool) -> None:
-        logs = word_scores(words, self.model.codes, self.model.chances).astype(np.float32)
+        logs = word_scores(words, self.model).astype(np.float32)
         self.logs = logs if anew else np.concatenate([self.logs, logs])
 
     def scores(self, chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -206,6 +226,8 @@ class _Scorer:
 
 
 def _languages(texts: pa.Array, model: PieceModel, scorers: list[_Scorer]) -> pa.Array:
+    if not model.languages:
+        return struct_array(lang_pred=pa.array(["und"] * len(texts), pa.string()), score=pa.array([0.0] * len(texts), pa.float64()))
     if not scorers:
         scorers.append(_Scorer(model))
     names, scores = [], []

@@ -174,17 +174,21 @@ TEXTS = r"""
 mit | obtaining a copy of this software | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 isc | for any purpose with or without fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that
 0bsd | for any purpose with or without fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)
-bsd-4-clause | in source and binary forms | {bsd}(?=.{0,1500} all advertising materials )
-bsd-3-clause | in source and binary forms | {bsd}(?!.{0,1500} all advertising materials )(?=.{0,1500} (?:neither the name|may not be used to endorse|may be used to endorse) )
-bsd-2-clause | in source and binary forms | {bsd}(?!.{0,1500} (?:all advertising materials|neither the name|may not be used to endorse|may be used to endorse) )
+bsd-4-clause | in source and binary forms | {bsd}(?={clauses} all advertising materials )
+bsd-3-clause | in source and binary forms | {bsd}(?!{clauses} all advertising materials )(?={clauses} (?:neither the name|may not be used to endorse|may be used to endorse) )
+bsd-2-clause | in source and binary forms | {bsd}(?!{clauses} (?:all advertising materials|neither the name|may not be used to endorse|may be used to endorse) )
 zlib | will the authors be held liable | provided as is without any express or implied warranty in no event will the authors be held liable
 unlicense | unencumbered | this is free and unencumbered software released into the public domain
 """
-# What stands for {fsf} and {bsd} above.
+# What stands for {fsf}, {bsd} and {clauses} above.  The clauses end where the
+# disclaimer or another licence begins; no such licence has 400 words of them.
 PARTS = {"{fsf}": "(?: as published by the free software foundation)?(?: either)?",
-         "{bsd}": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"}
+         "{bsd}": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+         "{clauses}": "(?: (?!this software is provided|redistribution and use in source)[^ ]+){0,400}?"}
 
-USED = r"(?:licen[sc]ed|released|distributed|published|available|provided|covered)(?: [^ ]+)? (?:under|by)"
+USED = r"(?:licen[sc]ed|released|distributed|published|available|provided|covered)(?: [^ ]+)? under"
+# Names of other things too: only "licence" makes them one.
+ORDINARY = {"curl", "icu", "imagemagick", "isc", "json", "ntp", "openssl", "php", "postgresql", "ruby", "unicode", "vim", "w3c"}
 # Forms of mention: the share of certainty, and the pattern around the name.
 FORMS = (
     (1.0, r"spdx licen[sc]e identifier {name}"),
@@ -217,7 +221,10 @@ def signature_rules() -> list[Rule]:
             # A blank comes before every name; with it, "mpl" is not found in "example".
             keyword = f" {keyword}" if name.startswith(keyword) else keyword
             plain = order == len(FORMS) - 1 and COMPLETE.search(name)
-            rules.append(Rule(keyword, f" {name}(?: licen[sc]e)?(?= )" if plain else f" {form.format(name=name)}(?= )", order, label))
+            pattern = f" {name}(?: licen[sc]e)?" if plain else f" {form.format(name=name)}"
+            if form.startswith(USED) and keyword.strip() in ORDINARY:
+                pattern = pattern.removesuffix("(?: licen[sc]e)?") + " licen[sc]e"
+            rules.append(Rule(keyword, f"{pattern}(?= )", order, label))
     return rules
 
 

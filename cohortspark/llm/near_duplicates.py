@@ -232,10 +232,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; rows
-    without doc_id stay."""
-    gone = near_duplicate_groups(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with one row of each group of near duplicates.  Rows get a key of
+    their own, so repeated rows and rows without doc_id are copies like others."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), words, percent)
+    return rows.join(groups.where("not kept").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

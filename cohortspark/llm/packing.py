@@ -106,28 +106,29 @@ def arranged(lengths: np.ndarray, capacity: int = CAPACITY) -> list[tuple[int, i
 
 def _pack(batches, tokenizer: str, capacity: int):
     base = TaskContext.get().partitionId() << 33
-    doc_ids, ids, lengths, n = [], [], [], 0
+    doc_ids, nameless, ids, lengths, n = [], [], [], [], 0
 
     def packed() -> pa.RecordBatch:
-        nonlocal base, doc_ids, ids, lengths, n
+        nonlocal base, doc_ids, nameless, ids, lengths, n
         names, size = np.concatenate(doc_ids), np.concatenate(lengths)
         doc, start, length, sequence = np.array(arranged(size, capacity), np.int64).reshape(-1, 4).T
         ends = np.cumsum(length)
         before = ends - length
         first = np.searchsorted(sequence, sequence)
         found = pa.RecordBatch.from_arrays(
-            [pa.array(names[doc], pa.int64(), mask=np.isnan(names[doc]) if names.dtype.kind == "f" else None),
+            [pa.array(names[doc], pa.int64(), mask=np.concatenate(nameless)[doc]),
              pa.array(start), pa.array(length), pa.array(size[doc]), pa.array(sequence + base), pa.array(before - before[first]),
              id_bytes(gathered(np.concatenate(ids), (np.cumsum(size) - size)[doc] + start, length), ends)],
             names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
         base += int(sequence[-1]) + 1
-        doc_ids, ids, lengths, n = [], [], [], 0
+        doc_ids, nameless, ids, lengths, n = [], [], [], [], 0
         return found
 
     for batch in batches:
-        names = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        names, unnamed = batch.column("doc_id").fill_null(0).to_numpy(), batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
         for first, found, ends in encoder(tokenizer).encode(batch.column("text")):
             doc_ids.append(names[first:first + len(ends)])
+            nameless.append(unnamed[first:first + len(ends)])
             ids.append(found)
             lengths.append(np.diff(ends, prepend=0))
             n += len(found)

@@ -84,7 +84,10 @@ class Discriminant(NamedTuple):
 
 def fit_discriminant(x: np.ndarray, good: np.ndarray) -> Discriminant:
     """Fits the two classes.  With labels of one class only, every text
-    belongs to it as likely as one more label would say."""
+    belongs to it as likely as one more label would say; without any, to either."""
+    if not len(x):
+        n = x.shape[1]
+        return Discriminant(np.zeros(n), np.ones(n), np.zeros((2, n)), np.zeros((2, n, n)), np.zeros(2))
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
     x = (x - centre) / scale
     pooled = np.cov(x.T, bias=True) + np.eye(x.shape[1]) * 1e-9
@@ -116,9 +119,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> Dis
     known = sample_of(known, most, "doc_id")
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     found = annotated(texts, _statistics, "array<double>", keep=("quality",)).select("row.quality", "found").toArrow()
-    if not len(found):
-        raise ValueError("no text has a quality label")
-    return fit_discriminant(np.array(found["found"].to_pylist()), found["quality"].to_numpy() == 1)
+    measured = np.array(found["found"].to_pylist()).reshape(len(found), -1) if len(found) else statistics(pa.array([""]))[:0]
+    return fit_discriminant(measured, found["quality"].to_numpy() == 1)
 
 
 def quality_scores(docs: DataFrame, model: Discriminant, keep: tuple[str, ...] = ("*",)) -> DataFrame:

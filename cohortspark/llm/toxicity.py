@@ -259,17 +259,17 @@ def _word_counts(batches, model: np.ndarray | None, common: Common):
     words in either."""
     reader = Reader(model, common)
     for batch in batches:
-        hashes, toxic = [], []
-        labels, total = batch.column("toxic").to_numpy() == 1, np.zeros(2, np.int64)
+        hashes, toxic, clean = [], [], []
+        labels, votes, total = batch.column("toxic").to_numpy() == 1, batch.column("vote").to_numpy(), np.zeros(2)
         for chunk in chunks(batch.column("text")):
             text, meant, count = _distinct(reader, chunk)
-            own = labels[chunk.first:chunk.first + len(count)]
+            own, vote = (x[chunk.first:chunk.first + len(count)] for x in (labels, votes))
             hashes.append(meant)
-            toxic.append(own[text])
-            total += [count[own].sum(), count[~own].sum()]
+            toxic.append((own * vote)[text])
+            clean.append((~own * vote)[text])
+            total += [(count * vote)[own].sum(), (count * vote)[~own].sum()]
         words, which = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_inverse=True)
-        toxic = np.bincount(which, np.concatenate([*toxic, np.zeros(0, bool)]), len(words)).astype(np.int64)
-        clean = np.bincount(which, minlength=len(words)) - toxic
+        toxic, clean = (np.bincount(which, np.concatenate([*x, np.zeros(0)]), len(words)) for x in (toxic, clean))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(words.view(np.int64), 0)), pa.array(np.append(toxic, total[0])), pa.array(np.append(clean, total[1]))],
             names=["word", "toxic", "clean"])
@@ -301,14 +301,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, times
     known = sample_of(known, most, "doc_id")
     model = character_model(docs)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    # The words of a text that was copied often are no markers: one copy counts.
+    # The words of a text that was copied often are no markers: its copies share
+    # one vote.
     kin = annotated(texts.join(F.broadcast(known), "doc_id"), _least_shingles, "long", keep=("doc_id", "toxic"))
-    known = stored(kin.groupBy("found").agg(F.min_by("row", "row.doc_id").alias("row")).select("row.*"), "toxicity-labels")
-    n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    labelled = texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
+    kin = stored(kin.select("row.*", "found"), "toxicity-labels")
+    votes = kin.where("found is not null").groupBy("found").agg((1 / F.count("*")).alias("vote"))
+    known = kin.join(votes, "found", "left").groupBy("doc_id", "toxic").agg(F.coalesce(F.min("vote"), F.lit(1.0)).alias("vote"))
+    known = stored(known, "toxicity-votes")
+    n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.sum("vote").alias("n")).collect()}
+    labelled = texts.join(F.broadcast(known), "doc_id").select("text", "toxic", "vote")
 
     def counted(model: np.ndarray | None, common: Common) -> DataFrame:
-        return (labelled.mapInArrow(partial(_word_counts, model=model, common=common), "word long, toxic long, clean long")
+        return (labelled.mapInArrow(partial(_word_counts, model=model, common=common), "word long, toxic double, clean double")
                 .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
     often = {c: F.col(c) >= max(3, n.get(k, 0) / 200) for k, c in enumerate(("clean", "toxic"))}
@@ -322,7 +326,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, times
     total = {c: counts[c].to_numpy()[word == 0].sum() + 1 for c in ("toxic", "clean")}
     rates = toxic / total["toxic"], (clean + 0.5) / total["clean"]
     share = total["toxic"] / (total["toxic"] + total["clean"])
-    ratio = toxic * np.log(rates[0] * total["toxic"] / (toxic + clean) / share) + clean * np.log(np.maximum(clean, 1) / (toxic + clean) / (1 - share))
+    ratio = toxic * np.log(rates[0] * total["toxic"] / (toxic + clean) / share) + clean * np.log(np.maximum(clean, 1e-9) / (toxic + clean) / (1 - share))
     chosen = (rates[0] >= times * rates[1]) & (ratio >= SURE) & (word != 0)
     words = word[chosen].view(np.uint64)
     order = np.argsort(words)

@@ -1,13 +1,13 @@
 """Exact top-k search by inner product with MaxScore.
 
-Vectors are cut into shards whose postings hold, for each dimension, the
-component of every vector.  A query's term scores are shifted so that none is
-negative; each has an upper bound over the shard.  Terms whose bounds together
-cannot lift a vector over the score to beat are non-essential: the postings of
-the others are traversed, and only vectors that stay competitive are probed for
-the rest.  The shards' best are merged.
-
-Blocks of queries meet each shard once, through a join on the shard's number.
+The vectors of a task are cut into shards whose postings hold, for each
+dimension, the component of every vector.  A query's term scores are shifted so
+that none is negative; each has an upper bound over the shard.  Terms whose
+bounds together cannot lift a vector over the score to beat are non-essential:
+the postings of the others are traversed, and only vectors that stay competitive
+are probed for the rest.  The shards' best are merged.
+
+The queries go to all tasks in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,42 +16,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.storage import stored
+from cohortspark.llm.vector_blocks import Block, block_of, products, search_in_blocks, whole_vectors, widened
 
-SHARD_ROWS, QUERY_ROWS = 8192, 1024
-BLOCK = "part long, ids binary, vectors binary, width long"
+MATCHES = "query_id long, rank int, vec_id long, score long"
 
 
-def _blocks(batches, rows: int):
-    """Packs up to ``rows`` vectors into each row."""
-    part, held = TaskContext.get().partitionId() << 33, []
-
-    def packed(table: pa.Table) -> pa.RecordBatch:
-        vectors = table["vector"].to_pylist()
-        width = max(map(len, vectors))
-        block = np.zeros((len(vectors), width), "<i4")
-        for i, vector in enumerate(vectors):
-            block[i, :len(vector)] = vector
-        return pa.RecordBatch.from_pydict({"part": [part], "ids": [table["vec_id"].to_numpy().astype("<i8").tobytes()],
-                                           "vectors": [block.tobytes()], "width": [width]})
-
-    for batch in batches:
-        held.append(batch)
-        while sum(b.num_rows for b in held) >= rows:
-            table = pa.Table.from_batches(held)
-            yield packed(table[:rows])
-            part, held = part + 1, table[rows:].combine_chunks().to_batches()
-    if sum(b.num_rows for b in held):
-        yield packed(pa.Table.from_batches(held))
-
-
-def best_of_shard(query: np.ndarray, own: int, postings: np.ndarray, ids: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int):
-    """Ids and scores of the ``k`` vectors with the highest inner products
-    with ``query``, ties to smaller ids, the vector ``own`` left out."""
+def best_of_shard(query: np.ndarray, own: int, postings: np.ndarray, ids: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int) -> np.ndarray:
+    """Places of the vectors that may be among the ``k`` with the highest inner
+    products with ``query``, the vector ``own`` left out."""
     least = np.minimum(query * lows, query * highs)
     bounds = np.abs(query) * (highs - lows)
     order = np.argsort(-bounds, kind="stable")
@@ -63,7 +38,8 @@ def best_of_shard(query: np.ndarray, own: int, postings: np.ndarray, ids: np.nda
     seeds = np.argpartition(-lead, min(64, len(ids) - 1))[:64]
     scores = query @ postings[:, seeds]
     scores = np.sort(scores[ids[seeds] != own])
-    beat = scores[-k] if len(scores) >= k else -np.inf
+    # Bounds of large components are rounded: some more vectors stay.
+    beat = scores[-k] - 1e-12 * np.abs(query) @ np.maximum(np.abs(lows), np.abs(highs)) if len(scores) >= k else -np.inf
 
     essential = max(1, int(np.searchsorted(-rest, base - beat, "left"))) if np.isfinite(beat) else len(order)
     essential = min(essential, len(order))
@@ -77,52 +53,50 @@ def best_of_shard(query: np.ndarray, own: int, postings: np.ndarray, ids: np.nda
         left = order[n + 8:]
         stay = found + least[left].sum() + bounds[left].sum() >= beat
         live, found = live[stay], found[stay]
-    best = np.lexsort((ids[live], -found))[:k]
-    return ids[live[best]], found[best].astype(np.int64)
+    return live
 
 
-def _search(batches, k: int):
+def _search(batches, sent, k: int):
+    """The task's best vectors for each query of the block, by its number."""
+    queries = sent.value
+    none = np.zeros(0, np.int64)
+    kept = [(none, none)] * len(queries.ids)
     for batch in batches:
-        for row in batch.to_pylist():
-            ids, queries = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["query_ids"], "<i8")
-            width = max(row["width"], row["query_width"])
-            vectors, wanted = (np.pad(np.frombuffer(row[v], "<i4").reshape(-1, row[w]).astype(float), ((0, 0), (0, width - row[w])))
-                               for v, w in (("vectors", "width"), ("query_vectors", "query_width")))
-            if not width:
-                vectors, wanted = np.zeros((len(ids), 1)), np.zeros((len(queries), 1))
-            postings = np.ascontiguousarray(vectors.T)
-            lows, highs = postings.min(axis=1), postings.max(axis=1)
-            found = [best_of_shard(q, own, postings, ids, lows, highs, k) for own, q in zip(queries, wanted)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(queries, [len(x[0]) for x in found])), pa.array(np.concatenate([x[0] for x in found])),
-                 pa.array(np.concatenate([x[1] for x in found]))], names=["query_id", "vec_id", "score"])
+        if not batch.num_rows:
+            continue
+        shard = block_of(batch)
+        values = widened(shard.values, queries.values.shape[1])
+        postings = np.ascontiguousarray(values.T, dtype=float)
+        lows, highs = postings.min(axis=1), postings.max(axis=1)
+        for n, query in enumerate(widened(queries.values, values.shape[1])):
+            live = best_of_shard(query.astype(float), queries.ids[n], postings, shard.ids, lows, highs, k)
+            ids, scores = np.append(kept[n][0], shard.ids[live]), np.append(kept[n][1], products(values[live], query))
+            best = np.lexsort((ids, -scores))[:k]
+            kept[n] = ids[best], scores[best]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(np.arange(len(kept)), [len(ids) for ids, _ in kept])), pa.array(np.repeat(queries.ids, [len(ids) for ids, _ in kept])),
+         pa.array(np.concatenate([none, *(ids for ids, _ in kept)])), pa.array(np.concatenate([none, *(scores for _, scores in kept)]))],
+        names=["query", "query_id", "vec_id", "score"])
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each query the ``k`` vectors (all, if fewer) with the highest inner
     products: query_id, rank from 1, vec_id, score.  Ties go to the smaller
-    vec_id, and no vector is its own match.
+    vec_id.  No vector is its own match, nor is another with the same vec_id; a
+    query given twice is answered twice.
 
-    Both tables have vec_id and vector, a list of whole numbers below 2**31 in
-    size, none null.  Missing components of shorter vectors count as 0.
+    Both tables have vec_id and vector, a list of whole numbers, none null.
+    Missing components of shorter vectors count as 0.
     """
-    shards, blocks = (stored(table.select("vec_id", "vector").mapInArrow(partial(_blocks, rows=rows), BLOCK), name)
-                      for table, rows, name in ((vectors, SHARD_ROWS, "shards"), (queries, QUERY_ROWS, "query-blocks")))
-    parts = [r.part for r in shards.select("part").collect()]
-    copies = blocks.select(F.explode(F.lit(parts).cast("array<bigint>")).alias("part"), F.col("ids").alias("query_ids"),
-                           F.col("vectors").alias("query_vectors"), F.col("width").alias("query_width"))
-    found = shards.join(copies, "part").drop("part").mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and vector: the components times ``scale``, rounded down.  Null
-    vectors and those with null or non-finite components are left out."""
-    real = F.col("embedding").cast("array<double>")
-    finite = F.forall(real, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (embeddings.where(F.col("vec_id").isNotNull() & real.isNotNull() & finite)
-            .select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(real, lambda x: F.floor(x * scale)).alias("vector")))
+    vectors, queries = (table.select("vec_id", "vector") for table in (vectors, queries))
+
+    def search(block: Block) -> DataFrame:
+        sent = vectors.sparkSession.sparkContext.broadcast(block)
+        found = vectors.mapInArrow(partial(_search, sent=sent, k=k), "query long, query_id long, vec_id long, score long")
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    return search_in_blocks(queries, search, MATCHES)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

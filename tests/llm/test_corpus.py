@@ -187,7 +187,7 @@ def test_long_words_are_learnt_whole():
     text = "吾輩は猫である名前はまだ無いどこで生れたかとんと見当がつかぬ" * 3
     batch = pa.RecordBatch.from_pydict({"text": [text], "lang": ["ja"]})
     counts = next(language._count_words([batch])).to_pylist()
-    assert sum(len(r["word"]) * r["n"] for r in counts) == len(text.encode())
+    assert sum(len(r["word"].lstrip()) * r["n"] for r in counts) == len(text.encode())
 
 
 def test_languages_of_held_out_texts(spark, sf01):
