@@ -8,6 +8,7 @@ about 2**-60.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at a time; one longer text is handled alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -41,6 +42,16 @@ ALPHANUMERIC = delimiter_table(bytes(c for c in range(128) if not chr(c).isalnum
 SPACED = delimiter_table(b" \t\n\v\f\r")
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)  # GNU's C library has it
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the system.  Spark keeps its Python workers, and
+    each would otherwise hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 class Chunk(NamedTuple):
     """Some texts: the index of the first, their bytes and where each starts."""
 
@@ -77,6 +88,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         last = min(rows, max(last, first + 1))
         yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    give_back_memory()
 
 
 @cache
