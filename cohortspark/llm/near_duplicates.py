@@ -36,6 +36,8 @@ BANDS, ROWS = 48, 7
 BINS = BANDS * ROWS
 # Hubs that a document is compared with at first.
 HUBS = 4
+# Documents that share a rare shingle are compared in blocks of about this size.
+BLOCK = 1000
 # Ids that are sent to all machines; texts are shuffled to more.
 BROADCAST_IDS = 4_000_000
 
@@ -130,9 +132,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _split_groups(rows: DataFrame, key: str) -> DataFrame:
     """The rows (key, doc_id, component, ...) whose key joins several
-    components, with the largest component id as ``top``."""
-    split = rows.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("top")).where("least != top")
-    return rows.join(split.select(key, "top"), key)
+    components, with the largest component id as ``top`` and the number of rows
+    of that key as ``held``."""
+    split = rows.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("top"), F.count("*").alias("held")).where("least != top")
+    return rows.join(split.select(key, "top", "held"), key)
+
+
+def _in_blocks(keys: DataFrame, own: str, other: str) -> DataFrame:
+    """Each row in its block ``own`` of its shingle, once for every block
+    ``other`` that it is compared with."""
+    blocks = F.ceil(F.col("held") / BLOCK)
+    return (keys.withColumn(own, F.pmod(F.xxhash64("doc_id"), blocks))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
 
 
 def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -153,9 +164,9 @@ def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("common"))
     keys = ranked.where(first > 0).select("doc_id", "component", "size", F.size("common").alias("n"), F.posexplode(F.slice("common", 1, first.cast("int"))).alias("place", "s"))
     keys = stored(_split_groups(keys.select("doc_id", "component", "size", (F.col("n") - F.col("place")).alias("after"), "s.shingle"), "shingle"), "rare-shingles")
-    left, right = keys.where("component != top").alias("l"), keys.alias("r")
+    left, right = _in_blocks(keys.where("component != top"), "one", "two").alias("l"), _in_blocks(keys, "two", "one").alias("r")
     close = f"{100 + percent} * least(l.after, r.after) >= {percent} * (l.size + r.size)"
-    return (left.join(right, F.expr(f"l.shingle = r.shingle and l.component != r.component and {close}"))
+    return (left.join(right, F.expr(f"l.shingle = r.shingle and l.one = r.one and l.two = r.two and l.component != r.component and {close}"))
             .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
 
 
@@ -191,7 +202,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ``percent`` / 100.  ``component_id`` is the smallest doc_id that links
     reach, and ``kept`` marks the document with that id.  A text with fewer
     words than a shingle is one shingle; null, empty and blank texts have
-    none and are linked with nothing.  Rows without doc_id are left out.
+    none and are linked with nothing.  Rows without doc_id are left out.  Each
+    repeated row is returned; texts under one doc_id are one document, linked
+    with all that any of them is similar to.
     Only the columns ``doc_id`` and ``text`` are read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
@@ -201,10 +214,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     copies = stored(signed.where("n_shingles > 0").groupBy(*same)
                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "copies")
     firsts = stored(signed.select("doc_id", *same).join(copies, same)
-                    .select("doc_id", "first_id").where("doc_id != first_id").distinct(), "later-copies")
-
-    members = (signed.select("doc_id", F.explode("keys").alias("bucket"))
-               .join(firsts.select("doc_id"), "doc_id", "left_anti"))
+                    .where("doc_id != first_id").distinct(), "later-copies")
+    # A copy is represented by the first, unless its doc_id has other texts too.
+    text = F.struct(*same)
+    several = signed.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low != high")
+    bridges = stored(firsts.join(several, "doc_id", "left_semi").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")), "bridges")
+
+    members = (signed.join(firsts, ["doc_id", *same], "left_anti")
+               .select("doc_id", F.explode("keys").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     members = members.join(members.groupBy("doc_id").agg(F.sum("size").alias("weight")), "doc_id")
@@ -215,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     stars = stored(near.select("doc_id", F.explode("hubs.hub").alias("hub"))
                    .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "candidates")
     links = _confirmed(stars, _full_sets(stars.select(F.explode(F.array("a", "b")).alias("doc_id")), texts, words), percent)
-
+    links = links.union(bridges)
     groups = components(links)
     labelled = (members.select("bucket", "doc_id").join(groups, "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
@@ -225,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = components(links.union(_confirmed(rest, sets, percent)))
 
     first = F.coalesce("first_id", "doc_id")
-    found = (signed.select("doc_id", "n_shingles").join(firsts, "doc_id", "left").withColumn("first_id", first)
+    found = (signed.select("doc_id", *same).join(firsts, ["doc_id", *same], "left").withColumn("first_id", first)
              .join(groups.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left")
              .withColumn("component_id", F.coalesce("component", "first_id")))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -3,7 +3,8 @@
 Disguised words (``1d10t``, ``stuupid``, ``i.d.i.o.t``) are restored first: the
 readings of every character form a lattice, and Viterbi decoding picks the
 path that a character trigram model of the whole corpus finds likeliest.
-Letters spaced out are put together first and broken into the likeliest words.
+Letters spaced out are put together first and broken into the likeliest words,
+and two pieces that only together are a common word (``idi ot``) are read as one.
 
 The restored words are compared with marker words: those whose rate in texts
 labelled toxic is many times that in the others.  The score weighs the markers
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.rows import annotated, sample_of, struct_array
 from cohortspark.llm.storage import stored
 from cohortspark.llm.text import SPACED, Chunk, Words, chunks, delimiter_table, mixed, shingles, split_words
+from cohortspark.llm.tokens import gathered
 from cohortspark.llm.word_cache import WordCache
 
 FIT_ROWS = 50_000
@@ -223,14 +225,36 @@ class Reader:
         found = broken(restored(run, self.model, shorten=np.inf), self.model, self.common)
         return " ".join(restored(w, self.model) if odd else w for w, odd in zip(found, self._uncommon(found)))
 
+    def _glue(self, chunk: Chunk, words: Words, meant: np.ndarray) -> None:
+        """Reads neighbours as one word where that is a common one and they are
+        not both common by themselves."""
+        common = ~np.isinf(self.common.log(meant))
+        near = (words.starts[1:] - words.ends[:-1] == 1) & (words.ends[1:] - words.starts[:-1] <= LONGEST_WORD + 1) & ~(common[:-1] & common[1:])
+        near[words.firsts[(words.firsts > 0) & (words.firsts < len(meant))] - 1] = False
+        disguised = meant != words.hashes
+        for odd in (False, True):
+            at = np.flatnonzero(near & ((disguised[:-1] | disguised[1:]) == odd))
+            starts, ends = (np.stack([x[at], x[at + 1]], axis=1).ravel() for x in (words.starts, words.ends))
+            # Each pair becomes a text of one word.
+            pairs = Chunk(0, gathered(chunk.data, starts, ends - starts), np.append(0, np.cumsum(ends - starts)[1::2]))
+            joined = split_words(pairs, DISGUISED)
+            found = self._meant(pairs, joined) if odd else joined.hashes
+            good = ~np.isinf(self.common.log(found))
+            meant[at[good]] = meant[at[good] + 1] = found[good]
+
+    def _meant(self, chunk: Chunk, words: Words) -> np.ndarray:
+        rows = self.cache.rows_of(chunk, words, self._store)
+        return np.where(self.meant[rows] == 0, words.hashes, self.meant[rows])
+
     def words(self, chunk: Chunk) -> tuple[np.ndarray, Words]:
         """The hash of each word as it is meant, and the words as they stand."""
         words = split_words(chunk, DISGUISED)
         if self.model is None:
             return words.hashes, words
-        rows = self.cache.rows_of(chunk, words, self._store)
-        meant = np.where(self.meant[rows] == 0, words.hashes, self.meant[rows])
+        meant = self._meant(chunk, words)
         self._join(chunk, words, meant)
+        if len(meant) > 1:
+            self._glue(chunk, words, meant)
         return meant, words
 
 

@@ -97,6 +97,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_duplicates_under_one_id(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, b + " end"), (4, c), (5, c), (5, ""), (6, d), (6, d), (7, None), (8, c), (8, b)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == sorted((i, {6: 6, 7: 7}.get(i, 1)) for i, _ in rows)
+
+
+def test_rare_shingles_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    # Twenty sets that differ in one shingle each, every one a component of its own.
+    rows = [(i, i, [*range(100, 130), i]) for i in range(20)]
+    pairs = near_duplicates._rare_pairs(spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>"), 80)
+    assert sorted(map(tuple, pairs.collect())) == list(itertools.combinations(range(20), 2))
+
+
 def test_license_mentions(spark):
     docs = spark.createDataFrame([
         (1, "Under the MIT License under the mit license. cc by nc", ""), (2, "SPDX-License-Identifier: GPL-3.0", ""),
@@ -168,9 +184,9 @@ def test_stretched_and_spaced_markers_are_found(spark):
     texts = [" ".join(["you are a", *rng.sample(nouns, 3), "in the", *(rng.sample(insults, 2) if i % 4 == 0 else ["good", "book"])]) for i in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     markers = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
-    disguised = ["stuupid", "idiott", "mooron", "a l o s e r", "y o u i d i o t", "y o u   i  d  i  o  t", "a good book", "g o o d b o o k"]
+    disguised = ["stuupid", "idiott", "mooron", "a l o s e r", "y o u i d i o t", "y o u   i  d  i  o  t", "you idi ot", "stu pid", "a lo-ser", "id1 0t", "a good book", "g o o d b o o k", "a go od bo ok"]
     found = toxicity.toxicity_scores(spark.createDataFrame(list(enumerate(disguised)), "doc_id long, text string"), markers)
-    assert {disguised[r.row.doc_id]: r.markers for r in found.collect()} == dict(zip(disguised, [1] * 6 + [0] * 2))
+    assert {disguised[r.row.doc_id]: r.markers for r in found.collect()} == dict(zip(disguised, [1] * 10 + [0] * 3))
 
 
 @pytest.mark.parametrize("query, label, modulus, rest", [
