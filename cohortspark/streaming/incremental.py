@@ -4,11 +4,11 @@ Extract files are read with Structured Streaming.  Each micro-batch is
 handled by ``foreachBatch``:
 
 1. its rows are tokenised and mapped to concepts, and the mapped rows are
-   written to a table partitioned by batch id (re-running a batch after a
-   failure overwrites its own partition, so nothing is counted twice);
-2. the patients it touches are located by a hash bucket of the patient id;
-   only the touched buckets are rebuilt, from all mapped rows of those
-   buckets, and written as the batch's version of them;
+   written to a table partitioned by hash bucket of the patient id and batch id
+   (re-running a batch after a failure overwrites its own partitions, so
+   nothing is counted twice);
+2. only the buckets that the batch touches are rebuilt, from the mapped rows in
+   their folders, and written as the batch's version of them;
 3. the list of buckets that a batch has rebuilt says which version of each
    is current, so a bucket whose last rows went away is simply empty.
 
@@ -62,16 +62,17 @@ class LongTableMaintainer:
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, number = batch.sparkSession, F.lit(int(batch_id)).alias("batch_id")
 
-        def write(rows: DataFrame, path: str) -> None:
+        def write(rows: DataFrame, path: str, *by: str) -> None:
             (rows.select("*", number).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(path))
+                 .partitionBy(*by, "batch_id").parquet(path))
 
+        # Rebalancing gives a bucket few files and spreads a large one over tasks.
         mapped = self._mapped(batch)
-        write(mapped, self.mapped_path)
+        write(mapped.hint("rebalance", "bucket"), self.mapped_path, "bucket")
         # A declared schema also reads a table that has no rows yet.
         every = spark.read.schema(mapped.select("*", number).schema).parquet(self.mapped_path)
         touched = [r.bucket for r in every.where(F.col("batch_id") == int(batch_id)).select("bucket").distinct().collect()]
-        write(self._long(every.where(F.col("bucket").isin(touched))), self.long_path)
+        write(self._long(every.where(F.col("bucket").isin(touched))).hint("rebalance", "bucket"), self.long_path, "bucket")
         write(spark.createDataFrame([(b,) for b in touched], "bucket int"), self.rebuilt_path)
 
     def start(self, source_dir: str, pattern: str, checkpoint: str, files_per_trigger: int = 1,

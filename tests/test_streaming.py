@@ -39,7 +39,7 @@ def test_restart_and_replay(spark, sf001):
     assert got == want
     # Processing the last batch again changes nothing.
     last = parts.where(F.col("f") == 3).drop("f")
-    batches = [int(d.split("=")[1]) for d in os.listdir(os.path.join(work, "out", "mapped"))
+    batches = [int(d.split("=")[1]) for d in os.listdir(os.path.join(work, "out", "rebuilt"))
                if d.startswith("batch_id=")]
     job.handle_batch(last, max(batches))
     assert _rows(job.table()) == want
@@ -62,6 +62,26 @@ def test_late_abortive_code_empties_a_bucket(spark, sf001):
     assert job.table().count() == 0
 
 
+def test_batch_reads_only_the_buckets_it_touches(spark, sf001):
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    job = LongTableMaintainer(spark, sf001, out, buckets=4)
+    raw = read_table(spark, sf001, "trimester_rows", tokens=False)
+    job.handle_batch(raw, 0)
+    want = _rows(job.table())
+    episode = long_table(spark, sf001).select("patient_id", "episode_id").first()
+    again = raw.where(F.col("MyLua_OBEpisode_ID") == f"{episode.patient_id}-{episode.episode_id}")
+    own = job._mapped(again).select("bucket").distinct().collect()
+    # Made-up damage: files of the other buckets can't be read any more.
+    others = [b for b in range(4) if [b] != [r.bucket for r in own]]
+    for b in others:
+        with open(os.path.join(out, "mapped", f"bucket={b}", "batch_id=0", "part-broken.parquet"), "w") as f:
+            f.write("not a table")
+    job.handle_batch(again, 1)
+    rebuilt = spark.read.parquet(job.rebuilt_path).where("batch_id = 1").collect()
+    assert len(others) == 3 and [r.bucket for r in rebuilt] == [r.bucket for r in own]
+    assert set(_rows(job.table())) == set(want)
+
+
 def test_extract_may_be_a_dataset_folder(spark, sf001):
     base = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
     for name in os.listdir(sf001):
