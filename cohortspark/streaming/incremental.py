@@ -75,12 +75,16 @@ class LongTableMaintainer:
         write(self._long(every.where(F.col("bucket").isin(touched))).hint("rebalance", "bucket"), self.long_path, "bucket")
         write(spark.createDataFrame([(b,) for b in touched], "bucket int"), self.rebuilt_path)
 
-    def start(self, source_dir: str, pattern: str, checkpoint: str, files_per_trigger: int = 1,
+    def start(self, source_dir: str, pattern: str, checkpoint: str, files_per_trigger: int | None = 1,
               available_now: bool = True):
-        stream = (self.spark.readStream.schema(SCHEMAS["trimester_rows"])
-                  .option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
-                  .option("maxFilesPerTrigger", files_per_trigger)
-                  .parquet(source_dir))
+        """Starts the stream.  With ``files_per_trigger`` None, a batch takes every
+        file that has arrived: a backlog is then built once, where smaller batches
+        would rebuild the history in their buckets each time."""
+        reader = (self.spark.readStream.schema(SCHEMAS["trimester_rows"])
+                  .option("pathGlobFilter", pattern).option("recursiveFileLookup", True))
+        if files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        stream = reader.parquet(source_dir)
         writer = stream.writeStream.foreachBatch(self.handle_batch) \
             .option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now \
@@ -105,6 +109,7 @@ def incremental_long_table(spark: SparkSession, base: str) -> DataFrame:
         raise ValueError("spark.checkpoint.dir must name a shared folder")
     out = os.path.join(root, f"incremental-long-{uuid.uuid4().hex}")
     job = LongTableMaintainer(spark, base, out)
-    query = job.start(os.path.join(base, "trimester_rows.parquet"), "*.parquet", os.path.join(out, "_stream"))
+    query = job.start(os.path.join(base, "trimester_rows.parquet"), "*.parquet", os.path.join(out, "_stream"),
+                      files_per_trigger=None)
     query.awaitTermination()
     return job.table()

@@ -89,3 +89,16 @@ def test_extract_may_be_a_dataset_folder(spark, sf001):
             os.symlink(os.path.join(sf001, name), os.path.join(base, name))
     read_table(spark, sf001, "trimester_rows", tokens=False).repartition(2).write.parquet(os.path.join(base, "trimester_rows.parquet"))
     assert _rows(incremental_long_table(spark, base)) == _rows(long_table(spark, sf001))
+
+
+def test_backlog_is_built_once(spark, sf001):
+    """Files that have all arrived are one batch, so no bucket is built twice."""
+    base = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in os.listdir(sf001):
+        if name != "trimester_rows.parquet":
+            os.symlink(os.path.join(sf001, name), os.path.join(base, name))
+    read_table(spark, sf001, "trimester_rows", tokens=False).repartition(5).write.parquet(os.path.join(base, "trimester_rows.parquet"))
+    table = incremental_long_table(spark, base)
+    folders = {f.split("/batch_id=")[1].split("/")[0] for f in table.inputFiles() if "/long/" in f}
+    assert folders == {"0"}
+    assert _rows(table) == _rows(long_table(spark, base))
