@@ -140,6 +140,20 @@ def test_lasso_does_not_depend_on_the_number_of_tasks(spark):
     assert np.allclose(few["beta_min"], many["beta_min"], atol=1e-6)
 
 
+def test_rows_shared_by_cells_are_stored_once(spark):
+    df, X, y = _planted(spark, n=300, p=3, seed=9)
+    second = F.when(F.col("rid") % 4 == 0, 0).otherwise(F.col("fold") % 3 + 1)
+    df = df.withColumns({"fold": F.col("fold") % 3 + 1, "second": second})
+    both = prepare(df.withColumns({"g": F.array(F.lit(1), F.lit(2)), "fold": F.array("fold", "second")}))
+    assert both.select(F.sum(F.length("y") / 8)).first()[0] == 300
+    alone = prepare(df.where("second > 0").withColumn("g", F.lit(2)))
+    shared = cv_lasso(both, [1, 2], 3, folds=3, path_length=8)
+    assert shared[1]["n"] == 300 and shared[2]["n"] == 225
+    expected = cv_lasso(alone, [2], 3, folds=3, path_length=8)[2]
+    assert shared[2]["lambda_min"] == pytest.approx(expected["lambda_min"])
+    assert np.allclose(shared[2]["beta_min"], expected["beta_min"], atol=1e-6)
+
+
 @pytest.mark.parametrize("query,sql", [(S.holdout_split, Q.HOLDOUT_SPLIT_SQL),
                                        (S.train_test_split, Q.TRAIN_TEST_SPLIT_SQL)])
 def test_split_sizes(spark, sf001, query, sql):
