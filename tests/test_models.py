@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.models.lasso import _sigmoid, cv_lasso, prepare, proximal_solve
+from cohortspark.models.lasso import _sigmoid, cv_lasso, newton_sums, prepare, proximal_solve, shared_sums
 from cohortspark.models.l1 import fit_l1
 from cohortspark.models.loo import active_inverse, approximate_loo_eta, loss_hessians
 from cohortspark.operators.splits import draw_key, rank_within
@@ -154,6 +154,32 @@ def test_rows_shared_by_cells_are_stored_once(spark):
     assert np.allclose(shared[2]["beta_min"], expected["beta_min"], atol=1e-6)
 
 
+def test_whole_numbers_are_stored_in_few_bytes_and_unchanged(spark):
+    df, X, y = _planted(spark, n=300, p=4, seed=10)
+    whole = df.withColumn("x", F.transform("x", lambda v: F.round(v * 20)))
+    stored = prepare(whole)
+    assert stored.select(F.sum(F.length("x"))).first()[0] <= 2 * X.size
+    blocks = prepare(df).collect()
+    back = np.concatenate([np.frombuffer(r.x, r.kind).reshape(-1, 4) for r in blocks])
+    assert sorted(map(tuple, back)) == sorted(map(tuple, X))
+
+
+def test_cells_summed_together_match_each_alone():
+    rng = np.random.default_rng(11)
+    X = rng.poisson(1.0, (5000, 4)).astype(float)
+    y = (rng.random(5000) < 0.2).astype(float)
+    folds = rng.integers(0, 4, (5000, 2)).astype(np.int16)
+    mu, sd = X.mean(0), X.std(0)
+    cells = [{m: (m, 0.01, mu, sd, rng.normal(0, 0.3, 5)) for m in range(4)} for _ in range(2)]
+    sums, grams = shared_sums(X, y, folds, cells)
+    for i, cell in enumerate(cells):
+        used = folds[:, i] > 0
+        alone = newton_sums(X[used], y[used], folds[used, i], np.arange(4),
+                            np.array([v[4] for v in cell.values()]), mu, sd, 1)
+        assert np.allclose(np.r_[sums[i, 0], grams[i]], alone[0], rtol=1e-4, atol=0.01)
+        assert np.allclose(sums[i, 1:], alone[1:], rtol=1e-4, atol=0.01)
+
+
 @pytest.mark.parametrize("query,sql", [(S.holdout_split, Q.HOLDOUT_SPLIT_SQL),
                                        (S.train_test_split, Q.TRAIN_TEST_SPLIT_SQL)])
 def test_split_sizes(spark, sf001, query, sql):
