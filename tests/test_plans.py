@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cohortspark.plans import categories, evaluation, long, snapshots, wide
+from cohortspark.sources.tables import table_bytes
 
 
 def _plan(df):
@@ -67,3 +68,14 @@ def test_planning_reads_no_event(spark, sf001, tmp_path, query):
             os.symlink(os.path.join(sf001, table), tmp_path / table)
     (tmp_path / "trimester_rows.parquet").write_text("not a Parquet file")
     assert query(spark, str(tmp_path)).columns
+
+
+@pytest.mark.parametrize("query", [long.long_table, wide.wide_table, snapshots.snapshots_by_episode])
+def test_tasks_grow_in_number_with_the_extract(spark, sf001, monkeypatch, query):
+    """A larger extract means more tasks by episode, not larger ones."""
+    size = table_bytes(spark, sf001, "trimester_rows")
+    monkeypatch.setattr(long, "EXTRACT_BYTES_PER_TASK", size / 23)
+    plan = _plan(query(spark, sf001))
+    events = [line for line in plan.splitlines()
+              if "Exchange hashpartitioning(patient_id" in line and "REPARTITION_BY_NUM" in line]
+    assert events and all(", 23)" in line for line in events)
