@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortspark.models.lasso import _sigmoid, cv_lasso, newton_sums, prepare, proximal_solve, shared_sums
 from cohortspark.models.l1 import fit_l1
 from cohortspark.models.loo import active_inverse, approximate_loo_eta, loss_hessians
-from cohortspark.operators.splits import draw_key, rank_within
+from cohortspark.operators.splits import draw_key, exact_split, rank_within
 from cohortspark.plans import horizon_models as H
 from cohortspark.plans import study as S
 from cohortspark.plans import wide_sql as Q
@@ -123,6 +123,28 @@ def test_fits_that_do_not_settle_raise(spark):
                        np.zeros((1, 2)), np.ones(1), np.array([0.1]), np.ones(2), max_iter=2)
 
 
+def test_features_that_depend_on_each_other_settle_soon():
+    rng = np.random.default_rng(4)
+    X = rng.poisson(0.4 + rng.poisson(1, (500, 1)), (500, 30)).astype(float)
+    X[:, 20:] = X[:, :10] + X[:, 10:20]
+    X = (X - X.mean(0)) / X.std(0)
+    y = X[:, :5].sum(1) + rng.normal(size=500)
+    beta = proximal_solve((X.T @ X)[None], (X.T @ y)[None], np.zeros((1, 30)), np.array([500.0]),
+                          np.array([1e-4]), np.ones(30), max_iter=1000)[0]
+    score = X.T @ (y - X @ beta) / 500
+    assert np.all(np.abs(score) <= 1e-4 + 1e-9)
+    assert np.allclose(score[beta != 0], 1e-4 * np.sign(beta[beta != 0]), atol=1e-9)
+
+
+def test_split_takes_the_rows_that_rank_first(spark):
+    rows = spark.range(20_000).withColumn("grp", F.col("id") % 3).checkpoint()
+    split = exact_split(rows, ["grp"], "id", 7, F.lit("s"), 0.8, "ceil", "train", "test")
+    ranked = rank_within(rows, ["grp"], draw_key(7, F.lit("s"), ["id"]), tie=["id"])
+    first = ranked.where(F.col("rank") <= F.ceil(F.col("n") * 8 / 10)).select("id")
+    assert {r.id for r in split.where("part = 'train'").select("id").collect()} == {r.id for r in first.collect()}
+    assert split.count() == 20_000
+
+
 def test_loss_hessians_add_up_over_tasks(spark):
     df, X, y = _planted(spark, n=300, p=3, seed=7)
     beta = np.array([0.1, 0.2, -0.1, 0.0])
