@@ -136,6 +136,14 @@ def test_features_that_depend_on_each_other_settle_soon():
     assert np.allclose(score[beta != 0], 1e-4 * np.sign(beta[beta != 0]), atol=1e-9)
 
 
+def test_copies_of_a_feature_share_its_coefficient():
+    X = np.random.default_rng(5).normal(size=(300, 4))
+    X[:, 2], X[:, 3] = X[:, 0], -X[:, 0]
+    beta = proximal_solve((X.T @ X)[None], (X.T @ (X[:, 0] + X[:, 1]))[None], np.zeros((1, 4)),
+                          np.array([300.0]), np.array([0.1]), np.ones(4))[0]
+    assert beta[0] > 0.2 and np.allclose(beta[[2, 3]], [beta[0], -beta[0]])
+
+
 def test_split_takes_the_rows_that_rank_first(spark):
     rows = spark.range(20_000).withColumn("grp", F.col("id") % 3).checkpoint()
     split = exact_split(rows, ["grp"], "id", 7, F.lit("s"), 0.8, "ceil", "train", "test")
